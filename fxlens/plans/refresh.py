@@ -10,13 +10,13 @@ and writes exactly the rows still missing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlens.operators.extract import DEFAULT_TARGETS
-from fxlens.operators.incremental import high_water_marks, incremental_metrics
+from fxlens.operators.incremental import attach_last_date, high_water_marks, incremental_metrics, lookback_rows
 from fxlens.operators.metrics import FRAME_ROWS, ROWS_PER_TASK, add_metrics, project_metrics
 from fxlens.operators.series import SERIES_KEYS, keyed_rows
 from fxlens.plans.ingest import ingest_snapshots
@@ -26,24 +26,25 @@ from fxlens.sources.store import append_units, overwrite_table, read_batch, read
 _UNIT = "_fx_unit"
 
 
-class RefreshStopped(RuntimeError):
-    """Raised when a refresh is told to stop after some units."""
-
-
 def full_metrics(history: DataFrame, keys: Sequence[str] = SERIES_KEYS, n: int = FRAME_ROWS,
                  rows_per_task: int | None = ROWS_PER_TASK) -> DataFrame:
     """Metrics for every keyed row of the history."""
     return project_metrics(add_metrics(keyed_rows(history, keys), keys, n, rows_per_task), keys)
 
 
+def table_marks(spark: SparkSession, metrics_table: str, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Each series' latest date in the metrics table; an absent table has no marks."""
+    current = read_batches(spark, metrics_table, metrics_schema(keys))
+    return high_water_marks(keyed_rows(current, keys), keys)
+
+
 def take_marks(spark: SparkSession, metrics_table: str, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """High-water marks of the table, materialised before any write.
 
-    An absent table has no marks. The marks are checkpointed to the shared
-    checkpoint folder, so rows appended later cannot move them.
+    The marks are checkpointed to the shared checkpoint folder, so rows
+    appended later cannot move them.
     """
-    current = read_batches(spark, metrics_table, metrics_schema(keys))
-    return high_water_marks(current, keys).checkpoint(eager=True)
+    return table_marks(spark, metrics_table, keys).checkpoint(eager=True)
 
 
 def refresh_metrics(
@@ -54,14 +55,16 @@ def refresh_metrics(
     n: int = FRAME_ROWS,
     lookback: str = "days",
     units: int = 1,
-    stop_after: int | None = None,
+    on_commit: Callable[[int, str], None] | None = None,
     rows_per_task: int | None = ROWS_PER_TASK,
 ) -> list[str]:
     """Append metrics for rows after each series' mark; returns the committed batches.
 
     ``units`` splits the series by a hash of their keys into that many commit
-    units, all computed by one job. ``stop_after`` stops the refresh after that
-    many units have been committed, as a crash would.
+    units, all computed by one job and committed one by one; a series' rows
+    always share a unit. ``on_commit(k, path)`` runs after the k-th commit
+    (from 0); an exception it raises ends the refresh with the later units
+    uncommitted, and a new refresh then writes exactly those.
     """
     keys = list(keys)
     marks = take_marks(spark, metrics_table, keys)
@@ -69,12 +72,7 @@ def refresh_metrics(
         incremental_metrics(keyed_rows(history, keys), marks, keys, n, lookback, rows_per_task), keys
     )
     unit = F.pmod(F.xxhash64(*keys), F.lit(max(1, units)))
-
-    def check(k: int, _path: str) -> None:
-        if stop_after is not None and k + 1 >= stop_after:
-            raise RefreshStopped(f"stopped after {k + 1} unit(s)")
-
-    return append_units(new.withColumn(_UNIT, unit), metrics_table, _UNIT, on_commit=check)
+    return append_units(new.withColumn(_UNIT, unit), metrics_table, _UNIT, on_commit=on_commit)
 
 
 def read_metrics(spark: SparkSession, paths: Iterable[str], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -107,11 +105,26 @@ def replay_days(
     Before each refresh only history rows dated up to that day are visible, and
     each day's rows are committed before the next day runs. Returns every row
     the refreshes appended.
+
+    Marks only move forward, so every row any of the refreshes can read lies in
+    the first refresh's lookback set: rows dated after ``mark - 7 days`` (all
+    rows of a series without a mark) and up to ``last``. That set is written
+    once to the shared checkpoint folder; the daily refreshes then read it
+    instead of scanning the whole history again.
     """
+    keys = list(keys)
+    history = keyed_rows(history, keys)
+    marks = take_marks(spark, metrics_table, keys)
+    working = (
+        lookback_rows(attach_last_date(history, marks, keys))
+        .filter(F.col("date") <= F.lit(last))
+        .drop("last_date")
+        .checkpoint(eager=True)
+    )
     committed: list[str] = []
     day = first
     while day <= last:
-        visible = history.filter(F.col("date") <= F.lit(day))
+        visible = working.filter(F.col("date") <= F.lit(day))
         committed += refresh_metrics(spark, visible, metrics_table, keys, n, lookback="days")
         day += dt.timedelta(days=1)
     return read_metrics(spark, committed, keys)
@@ -124,14 +137,18 @@ def run_daily(
     metrics_table: str,
     quarantine_table: str | None = None,
     targets: Iterable[str] | None = DEFAULT_TARGETS,
+    day: dt.date | None = None,
     now: dt.datetime | None = None,
     keys: Sequence[str] = SERIES_KEYS,
 ) -> DataFrame:
     """One day end to end: ingest the snapshots, then append the new metrics.
 
-    Stages run in order and the first failure stops the run before any later
-    write. Returns the appended metric rows.
+    With ``day`` only snapshots dated that day are ingested. Stages run in
+    order and the first failure stops the run before any later write. Returns
+    the appended metric rows.
     """
+    if day is not None:
+        snapshots = snapshots.filter(F.col("date") == F.lit(day))
     ingest_snapshots(spark, snapshots, history_table, quarantine_table, targets=targets, now=now)
     history = read_batches(spark, history_table, RATE_HISTORY)
     return read_metrics(spark, refresh_metrics(spark, history, metrics_table, keys), keys)

@@ -105,6 +105,18 @@ def overwrite_table(df: DataFrame, table: str) -> str:
     return f"{table}/{BATCH}={batch_id}"
 
 
+def list_batches(spark: SparkSession, table: str) -> list[str]:
+    """The committed batch folders of a table, oldest first; none for an absent table."""
+    if not path_exists(spark, table):
+        return []
+    fs, root = _fs(spark, table)
+    names = sorted(
+        str(s.getPath().getName()) for s in fs.listStatus(root)
+        if s.isDirectory() and str(s.getPath().getName()).startswith(f"{BATCH}=")
+    )
+    return [f"{table}/{name}" for name in names]
+
+
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All committed rows of a table; an absent table reads as empty.
 
