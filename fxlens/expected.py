@@ -131,7 +131,13 @@ SELECT CAST(date AS DATE) AS date, base, currency, CAST(trim(rate) AS DOUBLE) AS
 FROM ({RAW_DROP_REASONS}) r WHERE reason IS NULL
 """
 
-RAW_TEXT = "SELECT date, base, currency, rate FROM raw_rates"
+#: Raw rows as a CSV backup returns them: a CSV file cannot tell an empty text
+#: from NULL, so an empty text comes back as NULL.
+RAW_TEXT = """
+SELECT nullif(date, '') AS date, nullif(base, '') AS base, nullif(currency, '') AS currency,
+       nullif(rate, '') AS rate
+FROM raw_rates
+"""
 
 SNAPSHOT_REASONS = """
 SELECT *,
