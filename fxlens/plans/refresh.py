@@ -57,6 +57,7 @@ def refresh_metrics(
     units: int = 1,
     on_commit: Callable[[int, str], None] | None = None,
     rows_per_task: int | None = ROWS_PER_TASK,
+    run_id: str | None = None,
 ) -> list[str]:
     """Append metrics for rows after each series' mark; returns the committed batches.
 
@@ -64,7 +65,8 @@ def refresh_metrics(
     units, all computed by one job and committed one by one; a series' rows
     always share a unit. ``on_commit(k, path)`` runs after the k-th commit
     (from 0); an exception it raises ends the refresh with the later units
-    uncommitted, and a new refresh then writes exactly those.
+    uncommitted, and a new refresh then writes exactly those. ``run_id``
+    names the commits (see ``append_units``) so a caller can find them again.
     """
     keys = list(keys)
     marks = take_marks(spark, metrics_table, keys)
@@ -72,7 +74,7 @@ def refresh_metrics(
         incremental_metrics(keyed_rows(history, keys), marks, keys, n, lookback, rows_per_task), keys
     )
     unit = F.pmod(F.xxhash64(*keys), F.lit(max(1, units)))
-    return append_units(new.withColumn(_UNIT, unit), metrics_table, _UNIT, on_commit=on_commit)
+    return append_units(new.withColumn(_UNIT, unit), metrics_table, _UNIT, on_commit=on_commit, run_id=run_id)
 
 
 def read_metrics(spark: SparkSession, paths: Iterable[str], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:

@@ -66,17 +66,19 @@ def append_batch(df: DataFrame, table: str, batch_id: str | None = None) -> str:
     return final
 
 
-def append_units(df: DataFrame, table: str, unit: str, on_commit=None) -> list[str]:
+def append_units(df: DataFrame, table: str, unit: str, on_commit=None, run_id: str | None = None) -> list[str]:
     """Append ``df`` as one batch per value of the integer column ``unit``.
 
     One write job stages every unit; each unit is then committed by its own
-    rename. A stop between renames leaves whole units committed and the rest
-    invisible. ``on_commit(k, path)`` runs after each commit and may raise to
-    stop the append. Returns the committed batch folders.
+    rename to ``batch=<run>-<unit>``. A stop between renames leaves whole
+    units committed and the rest invisible. ``on_commit(k, path)`` runs after
+    each commit and may raise to stop the append. With a caller-chosen
+    ``run_id`` a unit already committed under that run is kept, not written
+    again. Returns the batch folders committed by this call.
     """
     spark = df.sparkSession
-    run = new_batch_id()
-    staging = f"{table}/{_STAGING}/{run}"
+    run = run_id or new_batch_id()
+    staging = f"{table}/{_STAGING}/{new_batch_id()}"
     df.write.mode("errorifexists").partitionBy(unit).parquet(staging)
     fs, root = _fs(spark, staging)
     staged = sorted(
@@ -85,6 +87,8 @@ def append_units(df: DataFrame, table: str, unit: str, on_commit=None) -> list[s
     done = []
     for k, name in enumerate(staged):
         final = f"{table}/{BATCH}={run}-{name.split('=', 1)[1]}"
+        if path_exists(spark, final):
+            continue
         _commit(spark, f"{staging}/{name}", final)
         done.append(final)
         if on_commit is not None:
@@ -105,14 +109,18 @@ def overwrite_table(df: DataFrame, table: str) -> str:
     return f"{table}/{BATCH}={batch_id}"
 
 
-def list_batches(spark: SparkSession, table: str) -> list[str]:
-    """The committed batch folders of a table, oldest first; none for an absent table."""
+def list_batches(spark: SparkSession, table: str, run_id: str | None = None) -> list[str]:
+    """The committed batch folders of a table, oldest first; none for an absent table.
+
+    With ``run_id``, only the batches committed under that run.
+    """
     if not path_exists(spark, table):
         return []
     fs, root = _fs(spark, table)
+    prefix = f"{BATCH}={run_id}-" if run_id else f"{BATCH}="
     names = sorted(
         str(s.getPath().getName()) for s in fs.listStatus(root)
-        if s.isDirectory() and str(s.getPath().getName()).startswith(f"{BATCH}=")
+        if s.isDirectory() and str(s.getPath().getName()).startswith(prefix)
     )
     return [f"{table}/{name}" for name in names]
 

@@ -1 +1 @@
-"""Structured Streaming forms of ingest and the incremental refresh."""
+"""Structured Streaming forms of the ingest and refresh jobs."""
