@@ -60,13 +60,21 @@ def is_unreadable_text(value: Column) -> Column:
 def last_wins_entries(rates: Column) -> Column:
     """Map entries with repeated keys collapsed to their last occurrence.
 
-    Entries are tagged with their position, sorted by key and position, and an
-    entry is kept when the next one in that order has another key. The result is
-    an array of ``struct<key, value>`` with distinct keys; cost is O(k log k)
-    per payload.
+    A map whose keys are all distinct, the usual case, is returned as its
+    entries after one hash-set pass over the keys. Otherwise entries are tagged
+    with their position, sorted by key and position, and an entry is kept when
+    the next one in that order has another key. The result is an array of
+    ``struct<key, value>`` with distinct keys.
     """
+    entries = F.map_entries(rates)
+    distinct = F.size(F.array_distinct(F.map_keys(rates))) == F.size(rates)
+    return F.when(distinct, F.transform(entries, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))) \
+        .otherwise(_collapse_repeats(entries))
+
+
+def _collapse_repeats(entries: Column) -> Column:
     tagged = F.transform(
-        F.map_entries(rates),
+        entries,
         lambda e, i: F.struct(e["key"].alias("key"), i.alias("pos"), e["value"].alias("value")),
     )
     ordered = F.array_sort(tagged, lambda a, b: _compare_key_pos(a, b))
