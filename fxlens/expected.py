@@ -183,3 +183,22 @@ JOIN (SELECT DISTINCT base, currency FROM target_lists WHERE base IS NOT NULL AN
 """
 
 ALL_QUOTE_OBSERVATIONS = f"SELECT * FROM ({SNAPSHOT_ENTRIES}) e WHERE currency <> base"
+
+SERIES_SUMMARY = f"""
+WITH m AS (
+  SELECT base, currency, date, rate, processed_at,
+         (rate - avg(rate) OVER w) / nullif(stddev_samp(rate) OVER w, 0) AS z_score,
+         row_number() OVER (PARTITION BY base, currency
+                            ORDER BY date DESC, processed_at DESC NULLS LAST, rate DESC NULLS LAST) AS back
+  FROM ({KEYED_HISTORY}) h
+  WINDOW w AS (PARTITION BY base, currency ORDER BY date, processed_at NULLS FIRST, rate NULLS FIRST
+               ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT base, currency, count(*)::BIGINT AS n_rows, min(date) AS first_date, max(date) AS last_date,
+       max(CASE WHEN back = 1 THEN rate END) AS last_rate,
+       min(CASE WHEN NOT isnan(rate) THEN rate END) AS min_rate,
+       max(CASE WHEN NOT isnan(rate) THEN rate END) AS max_rate,
+       count(*) FILTER (WHERE NOT isnan(z_score) AND abs(z_score) > 1.5)::BIGINT AS n_anomalies,
+       max(CASE WHEN NOT isnan(z_score) THEN abs(z_score) END) AS max_abs_z
+FROM m GROUP BY base, currency
+"""

@@ -151,6 +151,11 @@ def in_date_range(spark: SparkSession, data_dir: str, start: dt.date = RANGE_STA
     return reports.in_date_range(project_metrics(scored), start, end)
 
 
+def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One overview row per series: rows, date span, latest and extreme rates, anomalies."""
+    return reports.series_summary(add_metrics(_history(spark, data_dir)))
+
+
 def list_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currencies of the metrics in order of first appearance.
 

@@ -84,3 +84,27 @@ def list_currencies(rows: DataFrame) -> DataFrame:
     first = rows.groupBy("currency").agg(F.min("date").alias("first_date"))
     order = Window.orderBy(F.col("first_date").asc(), F.col("currency").asc())
     return first.select("currency", "first_date", F.row_number().over(order).cast("int").alias("position"))
+
+
+def series_summary(scored: DataFrame, keys=("base", "currency"), threshold: float = THRESHOLD) -> DataFrame:
+    """One overview row per series: size, date span, latest and extreme rates, anomaly count.
+
+    ``scored`` is the keyed history with its metrics (``add_metrics``), so the
+    latest row is taken in the series order (date, then ``processed_at``, then
+    rate) and repeated loads of the last day cannot make it ambiguous. The
+    aggregate groups by the keys the metrics window already partitions by, so
+    it adds no exchange. NaN rates and scores are left out of the extremes.
+    """
+    keys = list(keys)
+    order = [c for c in ("date", "processed_at", "rate") if c in scored.columns]
+    number = F.when(~F.isnan("rate"), F.col("rate"))
+    return scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.max(F.struct(*order))["rate"].alias("last_rate"),
+        F.min(number).alias("min_rate"),
+        F.max(number).alias("max_rate"),
+        F.count_if(is_anomaly(F.col("z_score"), threshold)).alias("n_anomalies"),
+        F.max(F.when(~F.isnan("z_score"), F.abs("z_score"))).alias("max_abs_z"),
+    )

@@ -26,6 +26,7 @@ CASES = [
     (jobs.analyze_full_by_currency, sql.FULL_METRICS_BY_CURRENCY),
     (jobs.rebuild_analysis, sql.FULL_METRICS),
     (jobs.list_currencies, sql.CURRENCY_FIRST_SEEN),
+    (jobs.series_summary, sql.SERIES_SUMMARY),
     (jobs.trend_series, sql.USD_TREND),
     (jobs.zscore_series, sql.USD_ZSCORES),
     (jobs.anomalies, sql.ANOMALIES_AT_1_5),
