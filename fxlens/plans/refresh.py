@@ -58,6 +58,7 @@ def refresh_metrics(
     on_commit: Callable[[int, str], None] | None = None,
     rows_per_task: int | None = ROWS_PER_TASK,
     run_id: str | None = None,
+    marks: DataFrame | None = None,
 ) -> list[str]:
     """Append metrics for rows after each series' mark; returns the committed batches.
 
@@ -67,9 +68,11 @@ def refresh_metrics(
     (from 0); an exception it raises ends the refresh with the later units
     uncommitted, and a new refresh then writes exactly those. ``run_id``
     names the commits (see ``append_units``) so a caller can find them again.
+    ``marks`` are the table's marks when the caller has already taken them.
     """
     keys = list(keys)
-    marks = take_marks(spark, metrics_table, keys)
+    if marks is None:
+        marks = take_marks(spark, metrics_table, keys)
     new = project_metrics(
         incremental_metrics(keyed_rows(history, keys), marks, keys, n, lookback, rows_per_task), keys
     )

@@ -16,22 +16,32 @@ so a replayed micro-batch writes only what is still missing.
 State stays in the tables, as in the batch refresh: the marks are per series,
 which a global event-time watermark cannot express, and late rows (dated on
 or before their series' mark) are kept in the history but never analysed.
+
+After a micro-batch has refreshed, no history row lies after its series' mark.
+The next micro-batch's new rows therefore belong to the series it touched, and
+their context starts after the earliest of those series' marks minus the
+lookback; the refresh reads the history only from that day on, a filter the
+Parquet scan pushes down to skip older row groups. The first micro-batch of a
+run, and any series without a mark, read the whole history, which restores the
+rule whatever state the tables were left in.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import StreamingQueryException
 
-from fxlens.operators.extract import DEFAULT_TARGETS
 from fxlens.functions.numbers import is_anomaly
+from fxlens.operators.extract import DEFAULT_TARGETS
+from fxlens.operators.incremental import LOOKBACK_DAYS
 from fxlens.operators.reports import THRESHOLD
-from fxlens.operators.series import SERIES_KEYS
+from fxlens.operators.series import SERIES_KEYS, keyed_rows
 from fxlens.plans.ingest import ingest_snapshots
-from fxlens.plans.refresh import read_metrics, refresh_metrics
+from fxlens.plans.refresh import read_metrics, refresh_metrics, take_marks
 from fxlens.schemas import RATE_HISTORY, RATE_SNAPSHOTS, metrics_schema
 from fxlens.sources.store import append_batch, list_batches, read_batches
 
@@ -66,6 +76,9 @@ class SnapshotBatches:
     ``quarantine_table``). With ``metrics_table`` the incremental refresh then
     appends the new metrics, and with ``alerts_table`` the appended metric rows
     beyond ``threshold`` in absolute z-score are appended as alerts.
+
+    ``bounded`` lets the refresh read only the recent history (see the module
+    notes); it assumes the stream is the only writer of ``history_table``.
     """
 
     def __init__(
@@ -77,6 +90,7 @@ class SnapshotBatches:
         targets: Iterable[str] | None = DEFAULT_TARGETS,
         keys: Sequence[str] = SERIES_KEYS,
         threshold: float = THRESHOLD,
+        bounded: bool = True,
     ) -> None:
         if alerts_table is not None and metrics_table is None:
             raise ValueError("alerts are taken from the appended metrics: give a metrics table")
@@ -87,24 +101,57 @@ class SnapshotBatches:
         self.targets = targets
         self.keys = list(keys)
         self.threshold = threshold
+        self.bounded = bounded
+        self._settled = False
+        self._appended: DataFrame | None = None
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         tag = batch_tag(epoch_id)
-        self.ingest(batch, tag)
-        if self.metrics_table is None:
-            return
-        self.refresh(spark, tag)
-        if self.alerts_table is not None:
-            self.alert(spark, tag)
+        try:
+            self.ingest(batch, tag)
+            if self.metrics_table is None:
+                return
+            self.refresh(spark, tag)
+            if self.alerts_table is not None:
+                self.alert(spark, tag)
+        except Exception:
+            self._settled = False
+            raise
 
     def ingest(self, batch: DataFrame, tag: str) -> None:
-        ingest_snapshots(batch.sparkSession, batch, self.history_table, self.quarantine_table,
-                         targets=self.targets, batch_id=tag)
+        self._appended = ingest_snapshots(batch.sparkSession, batch, self.history_table, self.quarantine_table,
+                                          targets=self.targets, batch_id=tag)
 
     def refresh(self, spark: SparkSession, tag: str) -> None:
         history = read_batches(spark, self.history_table, RATE_HISTORY)
-        refresh_metrics(spark, history, self.metrics_table, self.keys, run_id=tag)
+        marks = take_marks(spark, self.metrics_table, self.keys)
+        if self.bounded and self._settled and self._appended is not None:
+            touched, since = self._context_start(marks)
+            if touched == 0:
+                return
+            if since is not None:
+                history = history.filter(F.col("date") > F.lit(since))
+        refresh_metrics(spark, history, self.metrics_table, self.keys, run_id=tag, marks=marks)
+        self._settled = True
+
+    def _context_start(self, marks: DataFrame) -> tuple[int, dt.date | None]:
+        """Series the micro-batch touched, and the day after which their context lies.
+
+        One aggregate row: the count of touched series, how many lack a mark,
+        and their earliest mark. ``None`` means the whole history is needed.
+        """
+        touched = keyed_rows(self._appended, self.keys).select(*self.keys).distinct()
+        row = touched.join(marks, self.keys, "left").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("last_date").isNull()).alias("unmarked"),
+            F.min("last_date").alias("earliest"),
+        ).first()
+        if row["n"] == 0:
+            return 0, None
+        if row["unmarked"] > 0:
+            return row["n"], None
+        return row["n"], row["earliest"] - dt.timedelta(days=LOOKBACK_DAYS)
 
     def alert(self, spark: SparkSession, tag: str) -> None:
         appended = read_metrics(spark, list_batches(spark, self.metrics_table, run_id=tag), self.keys)
