@@ -1,6 +1,6 @@
 """Column expressions: number and date reading, rate arithmetic, payload parsing."""
 
-from fxlens.functions.dates import date_label, midnight, read_day
+from fxlens.functions.dates import date_label, midnight, normalize_date, read_day
 from fxlens.functions.numbers import (
     NUMBER_PATTERN,
     change_percent,
@@ -22,6 +22,7 @@ __all__ = [
     "json_string",
     "last_wins_entries",
     "midnight",
+    "normalize_date",
     "parse_payload_struct",
     "read_day",
     "read_number",

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxlens.functions.dates import normalize_date
+
 SERIES_KEYS = ("base", "currency")
 CURRENCY_KEYS = ("currency",)
 ORDER_COLUMNS = ("date", "processed_at", "rate")
@@ -35,7 +37,12 @@ def descending(cols: Sequence[str]) -> list[Column]:
 
 
 def keyed_rows(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Rows that belong to a series: key columns and date are all non-NULL."""
+    """Rows that belong to a series: key columns and date are all non-NULL.
+
+    A history read from a database may carry its date as a timestamp or text;
+    it is normalised to a DATE first (a no-op for a DATE column).
+    """
+    df = normalize_date(df)
     cond = F.col("date").isNotNull()
     for k in keys:
         cond = cond & F.col(k).isNotNull()
