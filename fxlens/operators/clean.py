@@ -54,7 +54,7 @@ def raw_quarantine(raw: DataFrame) -> DataFrame:
 
 
 def clean_rates_strict(raw: DataFrame) -> DataFrame:
-    """Cleaning with the original job's failure rule.
+    """Cleaning that fails instead of dropping an unreadable row.
 
     Rows with a NULL column and rates that read as NaN are dropped silently; any
     other unreadable rate or date fails the query, so nothing is written.

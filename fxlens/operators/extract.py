@@ -98,7 +98,7 @@ def _finish(entries: DataFrame, strict: bool) -> DataFrame:
 def extract_targets(snapshots: DataFrame, targets: Iterable[str] = DEFAULT_TARGETS, strict: bool = False) -> DataFrame:
     """Observations for a fixed set of target codes, matched exactly.
 
-    ``strict=True`` follows the original job's failure rule: the query fails on
+    ``strict=True`` is the all-or-nothing mode: the query fails on
     the first invalid snapshot or unreadable target value instead of skipping.
     """
     wanted = sorted(set(targets))

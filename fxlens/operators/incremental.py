@@ -5,7 +5,7 @@ latest date already in the metrics table. Two ways give the new rows their
 context:
 
 * ``lookback="days"`` keeps the rows dated after ``mark - 7 days``. This is the
-  original job's rule: where days are missing before the mark, the first new
+  default rule: where days are missing before the mark, the first new
   rows see shorter frames than a full run would give them.
 * ``lookback="rows"`` keeps the last ``n - 1`` rows at or before the mark (a
   per-series top-k, limited before the exchange). Frames then equal a full run.

@@ -1,7 +1,7 @@
 """What a rate series is, and the order of rows inside one.
 
 A series is identified by its key columns, ``("base", "currency")`` by default
-or ``("currency",)`` to mix all bases as the original analysis did. Keys are
+or ``("currency",)`` to mix all bases into one series per code. Keys are
 compared exactly as stored. Inside a series rows are ordered by date, then load
 time (NULL first), then rate (NULL first, NaN last, which is Spark's ordering of
 NaN). Rows equal in all three are interchangeable in every metric.
