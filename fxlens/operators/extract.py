@@ -69,8 +69,13 @@ def snapshot_quarantine(snapshots: DataFrame) -> DataFrame:
     return p.filter(F.col("reason").isNotNull()).select("snapshot_id", "date", "base", "fetched_at", "reason")
 
 
-def _entries(snapshots: DataFrame, strict: bool) -> DataFrame:
-    """One row per distinct key of each valid snapshot: key and variant value."""
+def _entries(snapshots: DataFrame, strict: bool, keep=None) -> DataFrame:
+    """One row per distinct key of each valid snapshot: key and variant value.
+
+    ``keep(key)`` selects codes inside each snapshot's map, before the map is
+    exploded, so a snapshot quoting hundreds of codes yields rows only for the
+    codes asked for. Selecting first keeps the last value of a repeated code.
+    """
     p = _parsed(snapshots).withColumn("_reason", _reason())
     if strict:
         check = F.when(F.col("_reason").isNull(), F.lit(True)).otherwise(
@@ -80,8 +85,11 @@ def _entries(snapshots: DataFrame, strict: bool) -> DataFrame:
         p = p.filter(check)
     else:
         p = p.filter(F.col("_reason").isNull())
+    rates = F.col(f"{_P}.rates")
+    if keep is not None:
+        rates = F.map_filter(rates, lambda k, _v: keep(k))
     return p.select(
-        "snapshot_id", "date", "base", F.inline(last_wins_entries(F.col(f"{_P}.rates")))
+        "snapshot_id", "date", "base", F.inline(last_wins_entries(rates))
     ).withColumnRenamed("key", "currency")
 
 
@@ -102,7 +110,7 @@ def extract_targets(snapshots: DataFrame, targets: Iterable[str] = DEFAULT_TARGE
     the first invalid snapshot or unreadable target value instead of skipping.
     """
     wanted = sorted(set(targets))
-    rows = _entries(snapshots, strict).filter(F.col("currency").isin(wanted))
+    rows = _entries(snapshots, strict, keep=lambda k: k.isin(wanted))
     return _finish(rows, strict)
 
 
@@ -115,14 +123,15 @@ def extract_all_quotes(snapshots: DataFrame) -> DataFrame:
 def extract_listed(snapshots: DataFrame, target_lists: DataFrame) -> DataFrame:
     """Observations for the codes ``target_lists`` names for each snapshot's base.
 
-    Targets are gathered into one small array per base and joined on base, so a
-    snapshot meets its list once and is filtered inside its own row.
+    Targets are gathered into one small array per base and joined on base
+    before the payloads are exploded, so a snapshot meets its list once and
+    keeps only its listed codes inside its own row.
     """
     lists = (
         target_lists.filter(F.col("base").isNotNull() & F.col("currency").isNotNull())
         .groupBy("base")
         .agg(F.collect_set("currency").alias("_targets"))
     )
-    rows = _entries(snapshots, strict=False).join(lists, "base", "inner")
-    rows = rows.filter(F.array_contains("_targets", F.col("currency")))
+    listed = snapshots.join(lists, "base", "inner")
+    rows = _entries(listed, strict=False, keep=lambda k: F.array_contains(F.col("_targets"), k))
     return _finish(rows, strict=False)
