@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlens.operators.extract import DEFAULT_TARGETS
-from fxlens.operators.incremental import attach_last_date, high_water_marks, incremental_metrics, lookback_rows
+from fxlens.operators.incremental import attach_last_date, incremental_metrics, lookback_rows
 from fxlens.operators.metrics import FRAME_ROWS, ROWS_PER_TASK, add_metrics, project_metrics
 from fxlens.operators.series import SERIES_KEYS, keyed_rows
 from fxlens.plans.ingest import ingest_snapshots
 from fxlens.schemas import RATE_HISTORY, metrics_schema
+from fxlens.sources.marks import load_marks, save_marks
 from fxlens.sources.store import append_units, overwrite_table, read_batch, read_batches
 
 _UNIT = "_fx_unit"
@@ -33,9 +34,12 @@ def full_metrics(history: DataFrame, keys: Sequence[str] = SERIES_KEYS, n: int =
 
 
 def table_marks(spark: SparkSession, metrics_table: str, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Each series' latest date in the metrics table; an absent table has no marks."""
-    current = read_batches(spark, metrics_table, metrics_schema(keys))
-    return high_water_marks(keyed_rows(current, keys), keys)
+    """Each series' latest date in the metrics table; an absent table has no marks.
+
+    Read from the marks the last refresh saved plus the batches committed
+    since (see ``sources.marks``), not from every row of the table.
+    """
+    return load_marks(spark, metrics_table, keys)[0]
 
 
 def take_marks(spark: SparkSession, metrics_table: str, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -77,7 +81,10 @@ def refresh_metrics(
         incremental_metrics(keyed_rows(history, keys), marks, keys, n, lookback, rows_per_task), keys
     )
     unit = F.pmod(F.xxhash64(*keys), F.lit(max(1, units)))
-    return append_units(new.withColumn(_UNIT, unit), metrics_table, _UNIT, on_commit=on_commit, run_id=run_id)
+    committed = append_units(new.withColumn(_UNIT, unit), metrics_table, _UNIT, on_commit=on_commit, run_id=run_id)
+    if committed:
+        save_marks(spark, metrics_table, keys)
+    return committed
 
 
 def read_metrics(spark: SparkSession, paths: Iterable[str], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:

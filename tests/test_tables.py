@@ -10,7 +10,7 @@ from pyspark.sql import Row
 from fxlens.functions.dates import normalize_date
 from fxlens.plans.ingest import load_raw
 from fxlens.plans.refresh import refresh_metrics
-from fxlens.schemas import RATE_HISTORY, RAW_RATES
+from fxlens.schemas import METRICS, RATE_HISTORY, RAW_RATES
 from fxlens.session import new_work_dir
 from fxlens.sources.catalog import METRICS_VIEW, HISTORY_VIEW, create_tables, register_views
 from fxlens.sources.store import read_batches
@@ -61,3 +61,23 @@ def test_normalize_date_fails_on_text_that_is_not_a_day(spark):
         normalize_date(bad).collect()
     with pytest.raises(TypeError):
         normalize_date(spark.createDataFrame([Row(date=1)]))
+
+
+def test_saved_marks_equal_marks_of_every_row(spark):
+    from pyspark.sql import functions as F
+
+    from fxlens.sources.marks import load_marks
+    from fxlens.sources.store import overwrite_table
+
+    history, metrics = new_work_dir(spark, "history"), new_work_dir(spark, "metrics")
+    load_raw(spark, _raw(spark).filter(F.col("date") <= "2026-12-05"), history)
+    refresh_metrics(spark, read_batches(spark, history, RATE_HISTORY), metrics)
+    load_raw(spark, _raw(spark).filter(F.col("date") > "2026-12-05"), history)
+    refresh_metrics(spark, read_batches(spark, history, RATE_HISTORY), metrics)
+    marks, covered = load_marks(spark, metrics, ("base", "currency"))
+    assert [(r.base, r.currency, r.last_date) for r in marks.collect()] == [("TWD", "USD", dt.date(2026, 12, 9))]
+    assert len(covered) == 2
+    kept = read_batches(spark, metrics, METRICS).filter(F.col("date") <= "2026-12-03").checkpoint(eager=True)
+    overwrite_table(kept, metrics)
+    marks, _ = load_marks(spark, metrics, ("base", "currency"))
+    assert [r.last_date for r in marks.collect()] == [dt.date(2026, 12, 3)]
