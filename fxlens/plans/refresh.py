@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlens.operators.extract import DEFAULT_TARGETS
-from fxlens.operators.incremental import attach_last_date, incremental_metrics, lookback_rows
+from fxlens.operators.incremental import LOOKBACK_DAYS, attach_last_date, incremental_metrics, lookback_rows
 from fxlens.operators.metrics import FRAME_ROWS, ROWS_PER_TASK, add_metrics, project_metrics
 from fxlens.operators.series import SERIES_KEYS, keyed_rows
 from fxlens.plans.ingest import ingest_snapshots
 from fxlens.schemas import RATE_HISTORY, metrics_schema
-from fxlens.sources.marks import load_marks, save_marks
-from fxlens.sources.store import append_units, overwrite_table, read_batch, read_batches
+from fxlens.sources.marks import batch_name, load_marks, load_state, save_marks
+from fxlens.sources.store import append_units, list_batches, overwrite_table, read_batch, read_batches
 
 _UNIT = "_fx_unit"
 
@@ -63,6 +63,7 @@ def refresh_metrics(
     rows_per_task: int | None = ROWS_PER_TASK,
     run_id: str | None = None,
     marks: DataFrame | None = None,
+    history_seen: Sequence[str] | None = None,
 ) -> list[str]:
     """Append metrics for rows after each series' mark; returns the committed batches.
 
@@ -72,7 +73,9 @@ def refresh_metrics(
     (from 0); an exception it raises ends the refresh with the later units
     uncommitted, and a new refresh then writes exactly those. ``run_id``
     names the commits (see ``append_units``) so a caller can find them again.
-    ``marks`` are the table's marks when the caller has already taken them.
+    ``marks`` are the table's marks when the caller has already taken them;
+    ``history_seen`` names the history batches ``history`` covers, saved with
+    the new marks for the next ``refresh_table``.
     """
     keys = list(keys)
     if marks is None:
@@ -82,11 +85,68 @@ def refresh_metrics(
     )
     unit = F.pmod(F.xxhash64(*keys), F.lit(max(1, units)))
     committed = append_units(new.withColumn(_UNIT, unit), metrics_table, _UNIT, on_commit=on_commit, run_id=run_id)
-    if committed:
-        save_marks(spark, metrics_table, keys)
+    if committed or history_seen is not None:
+        save_marks(spark, metrics_table, keys, history_seen)
     return committed
 
 
+def context_start(touched: DataFrame, marks: DataFrame, keys: Sequence[str],
+                  days: int = LOOKBACK_DAYS) -> tuple[int, dt.date | None]:
+    """How many series ``touched`` holds, and the day after which their context lies.
+
+    One aggregate row: the touched series, how many of them lack a mark, and
+    their earliest mark. The day is ``None`` when the whole history is needed.
+    """
+    keys = list(keys)
+    row = touched.select(*keys).distinct().join(marks, keys, "left").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("last_date").isNull()).alias("unmarked"),
+        F.min("last_date").alias("earliest"),
+    ).first()
+    if row["n"] == 0 or row["unmarked"] > 0:
+        return row["n"], None
+    return row["n"], row["earliest"] - dt.timedelta(days=days)
+
+
+def refresh_table(
+    spark: SparkSession,
+    history_table: str,
+    metrics_table: str,
+    keys: Sequence[str] = SERIES_KEYS,
+    n: int = FRAME_ROWS,
+    units: int = 1,
+    on_commit: Callable[[int, str], None] | None = None,
+) -> list[str]:
+    """``refresh_metrics`` (day lookback) over a history table, reading only what changed.
+
+    When the last refresh saved the history batches it had covered, and they
+    are all still there, only the series in newer history batches can have
+    rows after their marks. Their context starts after the earliest of their
+    marks minus the lookback, so the history is read from that day on, a filter
+    the Parquet scan pushes down to skip older row groups. Without such a
+    record (first run, overwritten history or metrics) the whole history is
+    read. Either way the history batches now present are saved with the marks.
+    """
+    keys = list(keys)
+    batches = list_batches(spark, history_table)
+    names = [batch_name(b) for b in batches]
+    _, _, seen = load_state(spark, metrics_table, keys)
+    marks = take_marks(spark, metrics_table, keys)
+    history = read_batches(spark, history_table, RATE_HISTORY)
+    if seen is not None and set(seen) <= set(names):
+        fresh = [b for b in batches if batch_name(b) not in set(seen)]
+        touched = keyed_rows(read_batch(spark, fresh, RATE_HISTORY), keys) if fresh else None
+        count, since = context_start(touched, marks, keys) if touched is not None else (0, None)
+        if count == 0:
+            if fresh:
+                save_marks(spark, metrics_table, keys, names)
+            return []
+        if since is not None:
+            history = history.filter(F.col("date") > F.lit(since))
+    return refresh_metrics(spark, history, metrics_table, keys, n, "days", units, on_commit,
+                           marks=marks, history_seen=names)
+
+
 def read_metrics(spark: SparkSession, paths: Iterable[str], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     return read_batch(spark, list(paths), metrics_schema(keys))
 
@@ -162,5 +222,4 @@ def run_daily(
     if day is not None:
         snapshots = snapshots.filter(F.col("date") == F.lit(day))
     ingest_snapshots(spark, snapshots, history_table, quarantine_table, targets=targets, now=now)
-    history = read_batches(spark, history_table, RATE_HISTORY)
-    return read_metrics(spark, refresh_metrics(spark, history, metrics_table, keys), keys)
+    return read_metrics(spark, refresh_table(spark, history_table, metrics_table, keys), keys)

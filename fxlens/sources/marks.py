@@ -8,6 +8,10 @@ The next refresh reads the latest version plus only the batches committed
 since. If a covered batch has gone, because the table was overwritten, the
 version is ignored and the marks come from the whole table.
 
+A version may also name the history batches the refresh that saved it had
+read whole. Every row of those batches is then analysed or late, so the next
+refresh of a history table only needs the series in newer history batches.
+
 A version is staged and renamed into place like a batch, so a refresh stopped
 after its commits but before saving leaves the previous version, and the
 batches it does not cover supply the rest.
@@ -29,6 +33,7 @@ from fxlens.sources.store import _commit, _fs, list_batches, new_batch_id, path_
 MARKS = "_marks"
 _ROWS = "rows"
 _COVERED = "covered"
+_HISTORY = "history"
 _VERSION = "v="
 
 
@@ -52,23 +57,29 @@ def _name(batch_path: str) -> str:
     return batch_path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def load_marks(spark: SparkSession, metrics_table: str, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """The table's marks and the batch names they cover.
+def load_state(
+    spark: SparkSession, metrics_table: str, keys: Sequence[str]
+) -> tuple[DataFrame, list[str], list[str] | None]:
+    """The table's marks, the batch names they cover, and the history batches seen.
 
-    Reads the latest saved version and the batches committed after it; the
-    list of covered names is bounded by the number of batches, not by rows.
+    Reads the latest saved version and the metrics batches committed after it.
+    The history names are ``None`` unless the latest version is valid and
+    recorded them. Both name lists are bounded by numbers of batches, not rows.
     """
     keys = list(keys)
     batches = list_batches(spark, metrics_table)
     names = [_name(b) for b in batches]
     saved = None
+    seen = None
     todo = batches
     version = _latest_version(spark, metrics_table)
     if version is not None:
-        covered = {r[0] for r in spark.read.schema("batch string").parquet(f"{version}/{_COVERED}").collect()}
+        covered = set(_names_in(spark, f"{version}/{_COVERED}"))
         if covered <= set(names):
             saved = spark.read.schema(marks_schema(keys)).parquet(f"{version}/{_ROWS}")
             todo = [b for b in batches if _name(b) not in covered]
+            if path_exists(spark, f"{version}/{_HISTORY}"):
+                seen = _names_in(spark, f"{version}/{_HISTORY}")
     parts = []
     if saved is not None:
         parts.append(saved)
@@ -76,22 +87,47 @@ def load_marks(spark: SparkSession, metrics_table: str, keys: Sequence[str]) ->
         rows = keyed_rows(read_batch(spark, todo, metrics_schema(keys)), keys)
         parts.append(high_water_marks(rows, keys))
     if not parts:
-        return spark.createDataFrame([], marks_schema(keys)), names
+        return spark.createDataFrame([], marks_schema(keys)), names, seen
     marks = parts[0]
     for p in parts[1:]:
         marks = marks.unionByName(p)
     if len(parts) > 1:
         marks = marks.groupBy(*keys).agg(F.max("last_date").alias("last_date"))
+    return marks, names, seen
+
+
+def load_marks(spark: SparkSession, metrics_table: str, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The table's marks and the batch names they cover."""
+    marks, names, _ = load_state(spark, metrics_table, keys)
     return marks, names
 
 
-def save_marks(spark: SparkSession, metrics_table: str, keys: Sequence[str]) -> str:
-    """Save the table's current marks as a new version; returns its folder."""
-    marks, names = load_marks(spark, metrics_table, keys)
+def _names_in(spark: SparkSession, path: str) -> list[str]:
+    return [r[0] for r in spark.read.schema("batch string").parquet(path).collect()]
+
+
+def _write_names(spark: SparkSession, names: Sequence[str], path: str) -> None:
+    spark.createDataFrame([(n,) for n in names], "batch string").coalesce(1).write.mode("errorifexists").parquet(path)
+
+
+def save_marks(
+    spark: SparkSession, metrics_table: str, keys: Sequence[str], history_seen: Sequence[str] | None = None
+) -> str:
+    """Save the table's current marks as a new version; returns its folder.
+
+    ``history_seen`` names the history batches the refresh read whole.
+    """
+    marks, names, _ = load_state(spark, metrics_table, keys)
     staging = f"{metrics_table}/{MARKS}/_staging/{new_batch_id()}"
     marks.write.mode("errorifexists").parquet(f"{staging}/{_ROWS}")
-    spark.createDataFrame([(n,) for n in names], "batch string").coalesce(1) \
-        .write.mode("errorifexists").parquet(f"{staging}/{_COVERED}")
+    _write_names(spark, names, f"{staging}/{_COVERED}")
+    if history_seen is not None:
+        _write_names(spark, history_seen, f"{staging}/{_HISTORY}")
     final = f"{metrics_table}/{MARKS}/{_VERSION}{new_batch_id()}"
     _commit(spark, staging, final)
     return final
+
+
+def batch_name(batch_path: str) -> str:
+    """The folder name of a batch path, as versions record it."""
+    return _name(batch_path)

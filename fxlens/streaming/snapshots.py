@@ -28,7 +28,6 @@ rule whatever state the tables were left in.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import StreamingQueryException
@@ -37,11 +36,10 @@ from pyspark.sql import functions as F
 
 from fxlens.functions.numbers import is_anomaly
 from fxlens.operators.extract import DEFAULT_TARGETS
-from fxlens.operators.incremental import LOOKBACK_DAYS
 from fxlens.operators.reports import THRESHOLD
 from fxlens.operators.series import SERIES_KEYS, keyed_rows
 from fxlens.plans.ingest import ingest_snapshots
-from fxlens.plans.refresh import read_metrics, refresh_metrics, take_marks
+from fxlens.plans.refresh import context_start, read_metrics, refresh_metrics, take_marks
 from fxlens.schemas import RATE_HISTORY, RATE_SNAPSHOTS, metrics_schema
 from fxlens.sources.store import append_batch, list_batches, read_batches
 
@@ -127,7 +125,7 @@ class SnapshotBatches:
         history = read_batches(spark, self.history_table, RATE_HISTORY)
         marks = take_marks(spark, self.metrics_table, self.keys)
         if self.bounded and self._settled and self._appended is not None:
-            touched, since = self._context_start(marks)
+            touched, since = context_start(keyed_rows(self._appended, self.keys), marks, self.keys)
             if touched == 0:
                 return
             if since is not None:
@@ -135,24 +133,6 @@ class SnapshotBatches:
         refresh_metrics(spark, history, self.metrics_table, self.keys, run_id=tag, marks=marks)
         self._settled = True
 
-    def _context_start(self, marks: DataFrame) -> tuple[int, dt.date | None]:
-        """Series the micro-batch touched, and the day after which their context lies.
-
-        One aggregate row: the count of touched series, how many lack a mark,
-        and their earliest mark. ``None`` means the whole history is needed.
-        """
-        touched = keyed_rows(self._appended, self.keys).select(*self.keys).distinct()
-        row = touched.join(marks, self.keys, "left").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("last_date").isNull()).alias("unmarked"),
-            F.min("last_date").alias("earliest"),
-        ).first()
-        if row["n"] == 0:
-            return 0, None
-        if row["unmarked"] > 0:
-            return row["n"], None
-        return row["n"], row["earliest"] - dt.timedelta(days=LOOKBACK_DAYS)
-
     def alert(self, spark: SparkSession, tag: str) -> None:
         appended = read_metrics(spark, list_batches(spark, self.metrics_table, run_id=tag), self.keys)
         alerts = appended.filter(is_anomaly(F.col("z_score"), self.threshold))

@@ -81,3 +81,32 @@ def test_saved_marks_equal_marks_of_every_row(spark):
     overwrite_table(kept, metrics)
     marks, _ = load_marks(spark, metrics, ("base", "currency"))
     assert [r.last_date for r in marks.collect()] == [dt.date(2026, 12, 3)]
+
+
+def test_table_refresh_reading_only_changes_equals_full_refresh(spark):
+    from fxlens.plans.refresh import refresh_table
+
+    # Day loads made up for the test: gaps, a late row, a series that starts
+    # later, a row without a currency and a load holding only a late row.
+    loads = [
+        [("2026-12-0%d" % d, "USD", 0.031 + d / 1000) for d in range(1, 6)]
+        + [("2026-12-0%d" % d, "JPY", 4.8 + d / 10) for d in range(1, 4)],
+        [("2026-12-0%d" % d, "USD", 0.03 + d / 500) for d in range(6, 9)]
+        + [("2026-12-02", "JPY", 5.5), ("2026-12-07", "EUR", 0.029), ("2026-12-07", None, 1.0)],
+        [("2026-12-10", "JPY", 4.9), ("2026-12-12", "JPY", 5.9), ("2026-12-09", "USD", 0.05)],
+        [("2026-12-01", "USD", 0.04)],
+        [("2026-12-2%d" % d, "EUR", 0.028 + d / 1000) for d in range(0, 9)],
+    ]
+    history = new_work_dir(spark, "history")
+    fast, full = new_work_dir(spark, "metrics"), new_work_dir(spark, "metrics")
+    for load in loads:
+        raw = spark.createDataFrame(
+            [Row(date=d, base="TWD", currency=c, rate=str(r)) for d, c, r in load], RAW_RATES
+        )
+        load_raw(spark, raw, history)
+        refresh_table(spark, history, fast)
+        refresh_metrics(spark, read_batches(spark, history, RATE_HISTORY), full)
+        got = read_batches(spark, fast, METRICS)
+        want = read_batches(spark, full, METRICS)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert refresh_table(spark, history, fast) == []
