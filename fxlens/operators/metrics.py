@@ -7,10 +7,12 @@ with missing days spans more than ``n`` days per frame.
 
 The plan is one hash exchange on the series keys, one sort and one ``Window``
 node that evaluates all three window functions together. When a single series
-holds more rows than one task should sort (``rows_per_task``), that series is
-cut into date segments and each segment receives, as context, the ``n - 1``
-rows that precede it. Segments are then windowed independently, so a hot series
-is spread over many tasks while every frame stays exact.
+holds more rows than one task should sort (``rows_per_task``), the rows of such
+series are range-partitioned over the full series order, with a random salt
+that breaks ties between exact copies, so even one day holding most of a series
+is spread over many tasks. Each range partition becomes a segment that receives,
+as context, the ``n - 1`` rows that precede it; segments are then windowed
+independently and every frame stays exact.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ METRIC_NAMES = ("prev_rate", "change_percent", "moving_avg_7d", "volatility_7d",
 
 _SEG = "_fx_seg"
 _CTX = "_fx_ctx"
+_SALT = "_fx_salt"
+_SALT_SEED = 17
 
 
 def _metric_columns(partition: Sequence[str], order: Sequence[str], n: int) -> dict[str, Column]:
@@ -56,40 +60,44 @@ def _finish(df: DataFrame) -> DataFrame:
 
 
 def hot_series(df: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
-    """Series holding more than ``rows_per_task`` rows, with a segment width in days.
+    """Series holding more than ``rows_per_task`` rows, with their row count ``_n``.
 
-    The width aims at ``rows_per_task`` rows per segment given the series' row
-    count and date span; it is at least one day. At most ``rows / rows_per_task``
-    series can qualify, which bounds the size of this table.
+    At most ``rows / rows_per_task`` series can qualify, which bounds the size
+    of this table.
     """
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("date").alias("_lo"), F.max("date").alias("_hi")
-    )
-    span = F.datediff("_hi", "_lo") + F.lit(1)
-    return stats.filter(F.col("_n") > F.lit(rows_per_task)).select(
-        *keys,
-        F.greatest(F.lit(1), F.floor(span * F.lit(rows_per_task) / F.col("_n"))).cast("int").alias("_width"),
-    )
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return stats.filter(F.col("_n") > F.lit(rows_per_task))
 
 
 def _segmented(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, hot: DataFrame,
-               broadcast: bool) -> DataFrame:
-    """Rows tagged with a segment, plus the context rows each segment needs."""
-    side = F.broadcast(hot) if broadcast else hot
-    tagged = df.join(side, list(keys), "left").withColumn(
-        _SEG,
-        F.when(F.col("_width").isNotNull(), F.floor(F.unix_date("date") / F.col("_width")))
-        .otherwise(F.lit(0)).cast("long"),
+               broadcast: bool, segments: int) -> DataFrame:
+    """Rows tagged with a segment and a salt, plus the context rows each segment needs.
+
+    Rows of other series form segment 0 with salt 0. Rows of hot series are
+    range-partitioned into ``segments`` partitions on the keys, the order
+    columns and the salt; the partition index plus one is their segment.
+    """
+    marker = hot.select(*keys, F.lit(True).alias("_hot"))
+    side = F.broadcast(marker) if broadcast else marker
+    marked = df.join(side, list(keys), "left")
+    cold = marked.filter(F.col("_hot").isNull()).drop("_hot").withColumns(
+        {_SEG: F.lit(0).cast("long"), _SALT: F.lit(0.0)}
+    )
+    ranged = [*keys, *order, _SALT]
+    warm = (
+        marked.filter(F.col("_hot")).drop("_hot")
+        .withColumn(_SALT, F.rand(_SALT_SEED))
+        .repartitionByRange(segments, *ascending(ranged))
+        .withColumn(_SEG, F.spark_partition_id().cast("long") + F.lit(1))
     )
-    # The last n-1 rows of every segment of a hot series (a per-group limit,
-    # applied before the exchange).
-    last = Window.partitionBy(*keys, _SEG).orderBy(*descending(order))
+    # The last n-1 rows of every segment (a per-group limit, applied before the
+    # exchange).
+    last = Window.partitionBy(*keys, _SEG).orderBy(*descending([*order, _SALT]))
     tails = (
-        tagged.filter(F.col("_width").isNotNull())
-        .select(*keys, _SEG, *order, F.row_number().over(last).alias("_k"))
+        warm.select(*keys, _SEG, *order, _SALT, F.row_number().over(last).alias("_k"))
         .filter(F.col("_k") < F.lit(n))
         .groupBy(*keys, _SEG)
-        .agg(F.array_sort(F.collect_list(F.struct(*order))).alias("_tail"))
+        .agg(F.array_sort(F.collect_list(F.struct(*order, _SALT))).alias("_tail"))
     )
     # The n-1 rows before a segment lie in the n-1 non-empty segments before it.
     before = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(1 - n, -1)
@@ -100,9 +108,9 @@ def _segmented(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int,
             *keys, _SEG,
             F.explode(F.slice("_pool", F.greatest(F.size("_pool") - F.lit(n - 2), F.lit(1)), n - 1)).alias("_r"),
         )
-        .select(*keys, _SEG, *[F.col("_r")[c].alias(c) for c in order], F.lit(True).alias(_CTX))
+        .select(*keys, _SEG, *[F.col("_r")[c].alias(c) for c in [*order, _SALT]], F.lit(True).alias(_CTX))
     )
-    body = tagged.drop("_width").withColumn(_CTX, F.lit(False))
+    body = cold.unionByName(warm).withColumn(_CTX, F.lit(False))
     return body.unionByName(context, allowMissingColumns=True)
 
 
@@ -118,17 +126,18 @@ def add_metrics(
     the order when present. Rows with NULL keys or date should be removed first
     (``keyed_rows``). ``rows_per_task=None`` always uses the single-exchange
     plan; otherwise series longer than that are split into segments, which
-    costs one small aggregation to find them.
+    costs one small aggregation to find them and a range exchange of their rows.
     """
     keys = list(keys)
     order = order_columns(df)
     if rows_per_task is not None:
         hot = hot_series(df, keys, rows_per_task)
-        n_hot = hot.count()
+        n_hot, hot_rows = hot.agg(F.count(F.lit(1)), F.sum("_n")).first()
         if n_hot:
-            parts = _segmented(df, keys, order, n, hot, broadcast=n_hot <= MAX_BROADCAST_SERIES)
-            out = parts.withColumns(_metric_columns([*keys, _SEG], order, n))
-            return _finish(out.filter(~F.col(_CTX)).drop(_SEG, _CTX))
+            segments = -(-hot_rows // rows_per_task)
+            parts = _segmented(df, keys, order, n, hot, n_hot <= MAX_BROADCAST_SERIES, segments)
+            out = parts.withColumns(_metric_columns([*keys, _SEG], [*order, _SALT], n))
+            return _finish(out.filter(~F.col(_CTX)).drop(_SEG, _CTX, _SALT))
     return _finish(df.withColumns(_metric_columns(keys, order, n)))
 
 

@@ -31,3 +31,34 @@ def test_segmented_metrics_by_currency_match_sql(spark, medium_dir):
     result = project_metrics(add_metrics(rows, CURRENCY_KEYS, rows_per_task=25), CURRENCY_KEYS)
     expected = rows_of_duck(duck_over(medium_dir), sql.FULL_METRICS_BY_CURRENCY, result.columns)
     assert_same_rows(rows_of_spark(result), expected)
+
+
+def test_hot_day_of_copies_is_spread_and_exact(spark, capsys):
+    """One day of one series holds most rows, as exact copies and as reloads.
+
+    The rows are made up for the test: a short run of days, then 300 copies of
+    one day's row (half from one load, half from later loads with another
+    rate), then more days. Segmenting must split that day and still give the
+    metrics of the plain plan.
+    """
+    import datetime as dt
+
+    loaded = dt.datetime(2024, 1, 10, 8, 0)
+    rows = []
+    for d in range(1, 9):
+        rows.append(("TWD", "USD", dt.date(2024, 1, d), 0.031 + d * 1e-4, loaded))
+    for i in range(150):
+        rows.append(("TWD", "USD", dt.date(2024, 1, 9), 0.0325, loaded))
+    for i in range(150):
+        rows.append(("TWD", "USD", dt.date(2024, 1, 9), 0.0327 + (i % 3) * 1e-4, loaded + dt.timedelta(hours=i)))
+    for d in range(10, 16):
+        rows.append(("TWD", "USD", dt.date(2024, 1, d), 0.030 + d * 1e-4, None))
+    rows.append(("TWD", "JPY", dt.date(2024, 1, 9), 4.6, loaded))
+    history = spark.createDataFrame(
+        rows, "base string, currency string, date date, rate double, processed_at timestamp"
+    )
+    segmented = project_metrics(add_metrics(history, SERIES_KEYS, rows_per_task=10))
+    segmented.explain()
+    assert "rangepartitioning" in capsys.readouterr().out
+    plain = project_metrics(add_metrics(history, SERIES_KEYS, rows_per_task=None))
+    assert_same_rows(rows_of_spark(segmented), rows_of_spark(plain))
