@@ -34,6 +34,8 @@ PERCENT = 80
 FREQUENT_SHINGLES = 1_000_000
 #: Documents that must hold a shingle before it can count as frequent.
 FREQUENT_FROM = 20
+#: So many documents to compare are named to every task; beyond that, texts are shuffled to meet their names.
+BROADCAST_IDS = 1_000_000
 _COUNTED_AT_ONCE = 4_000_000
 
 
@@ -135,7 +137,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     linked with nothing.
 
     Equal sets are joined first and searched once. Then each set is compared with
-    the set it shares most keys with among the smallest holders of its keys, which
+    the set it shares most keys with among the most central holders of its keys, which
     gathers most groups without comparing all their pairs. At last all pairs that
     share a key but aren't yet in one component are compared, so no link that
     would join two components is missed.
@@ -146,14 +148,18 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     first = alike.agg(F.min(F.struct("id", "prefix", "keys")).alias("r"))
     posts = scratch.keep(first.select(F.explode("r.keys").alias("k"), F.col("r.id").alias("id"), "n", F.col("r.prefix").alias("prefix")))
 
-    shared = posts.groupBy("k").agg(F.min(F.struct("id", "n", "prefix")).alias("a"), F.max("id").alias("last")).where("a.id < last").select("k", "a")
+    shared = posts.groupBy("k").agg(F.count("*").alias("holders"), F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("k", "holders")
     posts = scratch.keep(posts.join(shared, "k"))
-    stars = posts.where("a.id < id").select("k", "a", F.struct("id", "n", "prefix").alias("b"))
-    best = _possible(stars, percent).groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a"))
+    # The original of many edited copies shares more keys with more documents than any copy does.
+    central = posts.groupBy("id").agg(F.sum("holders").alias("rank"))
+    posts = scratch.keep(posts.join(central, "id").select("k", F.struct("rank", "id", "n", "prefix").alias("d")))
+    centres = posts.groupBy("k").agg(F.max("d").alias("a"))
+    stars = posts.select("k", F.col("d").alias("b")).join(centres, "k").where("a.id != b.id")
+    best = _possible(stars, percent).groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
     links = scratch.keep(_verified(best, docs, key, text, size, percent))
     groups = scratch.keep(connected_components(links, "a", "b"))
 
-    held = posts.join(groups, "id", "left").select("k", F.struct("id", "n", "prefix").alias("d"), F.coalesce("component", "id").alias("c"))
+    held = posts.withColumn("id", F.col("d.id")).join(groups, "id", "left").select("k", "d", F.coalesce("component", "id").alias("c"))
     sizes = held.groupBy("k", "c").agg(F.count("*").alias("m"))
     main = sizes.groupBy("k").agg(F.max(F.struct("m", "c")).alias("top"), F.count("*").alias("parts")).where("parts > 1").select("k", F.col("top.c").alias("main"))
     held = held.join(main, "k")
@@ -182,8 +188,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int,
     """The pairs whose whole sets are similar enough."""
     scratch = Scratch(docs.sparkSession, "jaccard-pairs")
     pairs = scratch.keep(pairs.select("a", "b"))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = scratch.keep(_sets(docs.join(ids.select(F.col("id").alias(key)), key, "left_semi"), key, text, size))
+    ids = scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct())
+    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    sets = scratch.keep(_sets(docs.join(wanted, key, "left_semi"), key, text, size))
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("codes").alias("ca")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("codes").alias("cb")), "b"))
     common = F.size(F.array_intersect("ca", "cb"))
