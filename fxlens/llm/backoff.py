@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from fxlens.llm.text import mix, pieces, words_of
 from fxlens.llm.work import Scratch
 
 #: Pairs are counted for words seen this often in training; rarer words are scored, and lead on, by their own frequency.
-PAIR_WORDS_FROM = 20
+PAIR_WORDS_FROM = 100
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Added to each count in the plain model that scores are compared with.
@@ -86,7 +87,7 @@ def _encoded(docs: DataFrame, key: str, text: str, trained: Column) -> DataFrame
                 counts = np.bincount(tokens[np.repeat(trains, sizes)], minlength=len(codes))
                 yield pa.RecordBatch.from_arrays([
                     pa.array([batch.column(0).slice(row, len(piece)).to_pylist()], pa.list_(pa.int64())), pa.array([trains.tolist()], pa.list_(pa.bool_())),
-                    pa.array([sizes.astype(np.int64)]), pa.array([tokens.astype("<i4").tobytes()], pa.binary()),
+                    pa.array([sizes.astype(np.int64)]), pa.array([zstandard.compress(tokens.astype("<i4").tobytes(), 1)], pa.binary()),
                     pa.array([codes.view(np.int64)]), pa.array([counts.astype(np.int64)])], ["ids", "trained", "sizes", "tokens", "codes", "counts"])
 
     rows = docs.select(F.col(key).cast("long"), F.col(text), F.coalesce(trained, F.lit(False)))
@@ -138,7 +139,7 @@ def backoff_scores(docs: DataFrame, trained: Column, key: str = "doc_id", text:
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, sizes, trains, tokens, codes, found in zip(*(batch.column(k) for k in range(6))):
-                tokens, sizes = np.frombuffer(tokens.as_buffer(), "<i4"), sizes.values.to_numpy()
+                tokens, sizes = np.frombuffer(zstandard.decompress(tokens.as_buffer()), "<i4"), sizes.values.to_numpy()
                 codes = np.append(codes.values.to_numpy().view(np.uint64), _START)
                 counts = np.append(_dense(found, len(codes) - 1), starts)
                 at, pairs, which = _pairs(tokens, sizes, counts >= PAIR_WORDS_FROM)
@@ -146,18 +147,20 @@ def backoff_scores(docs: DataFrame, trained: Column, key: str = "doc_id", text:
                 h, w = np.divmod(pairs, len(codes))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(pairs), block.as_py())), pa.array(np.arange(len(pairs), dtype=np.int32)), pa.array(mix(codes[h] * np.uint64(3) + codes[w]).view(np.int64)),
-                    pa.array(codes[h].view(np.int64)), pa.array(counts[h]), pa.array(counts[w]), pa.array(np.bincount(which[train], minlength=len(pairs)).astype(np.int64))],
-                    ["block", "at", "pair", "history", "ch", "cw", "n"])
+                    pa.array(codes[h].view(np.int64)), pa.array(counts[w]), pa.array(np.bincount(which[train], minlength=len(pairs)).astype(np.int64))],
+                    ["block", "at", "pair", "history", "cw", "n"])
 
     pairs = blocks.select("block", "sizes", "trained", "tokens", "codes", "words").mapInArrow(
-        count_pairs, "block bigint, at int, pair bigint, history bigint, ch bigint, cw bigint, n bigint")
-    seen = pairs.where("n > 0").groupBy("pair").agg(F.sum("n").alias("c"), *(F.max(c).alias(c) for c in ("history", "ch", "cw")))
+        count_pairs, "block bigint, at int, pair bigint, history bigint, cw bigint, n bigint")
+    seen = pairs.where("n > 0").groupBy("pair").agg(F.sum("n").alias("c"), *(F.max(c).alias(c) for c in ("history", "cw")))
     seen = scratch.keep(seen)
     factor = discounts(_counts_of_counts(seen))
     # What a history's pairs leave over, spread over the words they don't name.
-    kept = F.col("c") * F.element_at(F.array(*map(F.lit, factor.tolist())), F.least("c", F.lit(DISCOUNTED + 1)).cast("int") + 1) / (F.col("ch") + 1)
-    weights = seen.groupBy("history").agg(F.sum(kept).alias("kept"), F.sum(single.column(F.col("cw"))).alias("named")).select(
-        F.col("history").alias("codes"), ((1 - F.col("kept")) / (1 - F.col("named"))).alias("weight"))
+    kept = F.col("c") * F.element_at(F.array(*map(F.lit, factor.tolist())), F.least("c", F.lit(DISCOUNTED + 1)).cast("int") + 1)
+    weights = seen.groupBy("history").agg(F.sum(kept).alias("kept"), F.sum(single.column(F.col("cw"))).alias("named"))
+    begun = F.when(F.col("history") == int(_START), F.lit(starts)).otherwise(F.col("ch"))
+    weights = weights.join(words.select(F.col("codes").alias("history"), F.col("c").alias("ch")), "history", "left").select(
+        F.col("history").alias("codes"), ((1 - F.col("kept") / (begun + 1)) / (1 - F.col("named"))).alias("weight"))
     counted = pairs.select("block", "at", "pair").join(seen.select("pair", "c"), "pair").groupBy("block").agg(F.collect_list(F.struct("at", "c")).alias("pairs"))
     histories = blocks.select("block", F.posexplode(F.concat("codes", F.array(F.lit(int(_START))).cast("array<bigint>"))).alias("at", "codes"))
     weighed = histories.join(weights, "codes").groupBy("block").agg(F.collect_list(F.struct("at", "weight")).alias("weights"))
@@ -166,7 +169,7 @@ def backoff_scores(docs: DataFrame, trained: Column, key: str = "doc_id", text:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, sizes, tokens, codes, found, pairs, weights in zip(*(batch.column(k) for k in range(7))):
-                tokens, sizes = np.frombuffer(tokens.as_buffer(), "<i4"), sizes.values.to_numpy()
+                tokens, sizes = np.frombuffer(zstandard.decompress(tokens.as_buffer()), "<i4"), sizes.values.to_numpy()
                 counts = np.append(_dense(found, len(codes.values)), starts)
                 at, different, which = _pairs(tokens, sizes, counts >= PAIR_WORDS_FROM)
                 history = np.concatenate([[0], tokens[:-1]])
