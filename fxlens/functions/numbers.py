@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 #: A plain or exponent-form decimal number: optional sign, digits with an
 #: optional fraction (or a bare fraction), optional exponent. NaN, infinity,
-#: empty text and decimal commas do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+#: empty text and decimal commas do not match, nor does a number before a line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 #: Scale of the inverse rate: six decimal places.
 INVERSE_SCALE = 1_000_000.0

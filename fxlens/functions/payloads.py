@@ -31,8 +31,15 @@ def parse_payload_struct(payload: Column) -> Column:
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return F.json_object_keys(payload).isNotNull()
+    """True when the whole text is one well-formed JSON object.
+
+    Spark's JSON functions ignore what follows the first value. The text is
+    therefore read as the only element of an array and as the only value of an
+    object; no trailing text closes both.
+    """
+    one = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"x":'), payload, F.lit("}"))).isNotNull()
+    return F.coalesce(payload.rlike(r"^\s*\{") & one & closed, F.lit(False))
 
 
 def json_string(value: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlens.functions.numbers import z_score
-from fxlens.operators.incremental import LOOKBACK_DAYS, attach_last_date
+from fxlens.operators.incremental import LOOKBACK_DAYS, attach_last_date, with_row_context
 from fxlens.operators.metrics import FRAME_ROWS
 from fxlens.operators.series import SERIES_KEYS, ascending, order_columns
 
@@ -34,11 +34,16 @@ def lookback_drift(
     """Rows after the mark whose day-lookback metrics differ from a full run.
 
     The lookback keeps a suffix of each series, so a row's lookback frame is its
-    full frame restricted to rows dated after ``mark - days``. Both metric sets
-    therefore come from one window over the series, with the lookback version
-    aggregating only the rates inside the suffix: one exchange and no join.
+    full frame restricted to rows dated after ``mark - days``. Frames differ only
+    for the first ``n - 1`` rows of that suffix. Those and the ``n - 1`` rows
+    before them are picked by limits that apply before the exchange, so a long
+    series doesn't reach one task. Both metric sets come from one window over the
+    few rows, the lookback version aggregating only the rates inside the suffix.
     """
-    marked = attach_last_date(rows, marks, keys)
+    marked = attach_last_date(rows, marks, keys).filter(F.col("last_date").isNotNull())
+    near = with_row_context(marked, F.date_sub("last_date", days), keys, n)
+    first = Window.partitionBy(*keys, "_fx_context").orderBy(*ascending(order_columns(rows)))
+    marked = near.withColumn("_k", F.row_number().over(first)).filter(F.col("_k") < F.lit(n)).drop("_k")
     inside = F.col("last_date").isNull() | (F.col("date") > F.date_sub("last_date", days))
     w = Window.partitionBy(*keys).orderBy(*ascending(order_columns(rows)))
     frame = w.rowsBetween(1 - n, Window.currentRow)

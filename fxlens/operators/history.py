@@ -50,17 +50,25 @@ def late_rows(history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFram
 
     Loads arrive in ``processed_at`` order, NULL first. A row is late when an
     earlier load of its series already reached its date or a later one; its
-    ``last_date`` is the latest date among those earlier loads. The per-load
-    table is small (series times loads), so its running maximum is cheap; it is
-    joined back on (series, load) with a null-safe match for legacy rows.
+    ``last_date`` is the latest date among those earlier loads. That running
+    maximum is taken over the days of loading first, of which a series has few,
+    and then over the loads of each day, so a series with very many loads is
+    spread over its days. It is joined back on (series, load) with a null-safe
+    match for legacy rows.
     """
-    loads = history.groupBy(*keys, "processed_at").agg(F.max("date").alias("_top"))
-    earlier = (
-        Window.partitionBy(*keys)
-        .orderBy(F.col("processed_at").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, -1)
+    day = F.to_date("processed_at").alias("_day")
+    loads = history.groupBy(*keys, "processed_at").agg(F.max("date").alias("_top")).select("*", day)
+    past = (Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(*keys).orderBy(F.col("_day").asc_nulls_first()).rowsBetween(*past)
+    in_day = Window.partitionBy(*keys, "_day").orderBy(F.col("processed_at").asc_nulls_first()).rowsBetween(*past)
+    days = loads.groupBy(*keys, "_day").agg(F.max("_top").alias("_day_top"))
+    days = days.select(*keys, F.col("_day").alias("_on"), F.max("_day_top").over(by_day).alias("_before"))
+    tops = loads.withColumn("_same_day", F.max("_top").over(in_day)).alias("l")
+    same = [F.col(f"l.{k}") == F.col(f"d.{k}") for k in keys]
+    marks = tops.join(days.alias("d"), [*same, F.col("l._day").eqNullSafe(F.col("d._on"))]).select(
+        *[F.col(f"l.{k}").alias(k) for k in keys], F.col("processed_at").alias("_at"),
+        F.greatest("_before", "_same_day").alias("last_date"),
     )
-    marks = loads.select(*keys, F.col("processed_at").alias("_at"), F.max("_top").over(earlier).alias("last_date"))
     h, m = history.alias("h"), marks.alias("m")
     cond = [F.col(f"h.{k}") == F.col(f"m.{k}") for k in keys]
     cond.append(F.col("h.processed_at").eqNullSafe(F.col("m._at")))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from fxlens.functions.numbers import change_percent, z_score
 from fxlens.operators.series import SERIES_KEYS, ascending, descending, order_columns
+from fxlens.session import written
 
 #: Frame length of the moving mean and volatility, in rows.
 FRAME_ROWS = 7
@@ -31,9 +32,6 @@ FRAME_ROWS = 7
 #: Rows above which one series is split into date segments.
 ROWS_PER_TASK = 2_000_000
 
-#: Hot series lists up to this many entries are broadcast; longer ones are joined.
-MAX_BROADCAST_SERIES = 100_000
-
 METRIC_NAMES = ("prev_rate", "change_percent", "moving_avg_7d", "volatility_7d", "z_score")
 
 _SEG = "_fx_seg"
@@ -70,25 +68,26 @@ def hot_series(df: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFr
 
 
 def _segmented(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, hot: DataFrame,
-               broadcast: bool, segments: int) -> DataFrame:
+               segments: int) -> DataFrame:
     """Rows tagged with a segment and a salt, plus the context rows each segment needs.
 
     Rows of other series form segment 0 with salt 0. Rows of hot series are
     range-partitioned into ``segments`` partitions on the keys, the order
-    columns and the salt; the partition index plus one is their segment.
+    columns and the salt; the partition index plus one is their segment. Range
+    bounds come from a sample, so the tagged rows are written once, and segments
+    and context are both read from there.
     """
-    marker = hot.select(*keys, F.lit(True).alias("_hot"))
-    side = F.broadcast(marker) if broadcast else marker
-    marked = df.join(side, list(keys), "left")
+    marked = df.join(hot.select(*keys, F.lit(True).alias("_hot")), list(keys), "left")
     cold = marked.filter(F.col("_hot").isNull()).drop("_hot").withColumns(
         {_SEG: F.lit(0).cast("long"), _SALT: F.lit(0.0)}
     )
     ranged = [*keys, *order, _SALT]
-    warm = (
+    warm = written(
         marked.filter(F.col("_hot")).drop("_hot")
         .withColumn(_SALT, F.rand(_SALT_SEED))
         .repartitionByRange(segments, *ascending(ranged))
-        .withColumn(_SEG, F.spark_partition_id().cast("long") + F.lit(1))
+        .withColumn(_SEG, F.spark_partition_id().cast("long") + F.lit(1)),
+        "segments",
     )
     # The last n-1 rows of every segment (a per-group limit, applied before the
     # exchange).
@@ -135,7 +134,7 @@ def add_metrics(
         n_hot, hot_rows = hot.agg(F.count(F.lit(1)), F.sum("_n")).first()
         if n_hot:
             segments = -(-hot_rows // rows_per_task)
-            parts = _segmented(df, keys, order, n, hot, n_hot <= MAX_BROADCAST_SERIES, segments)
+            parts = _segmented(df, keys, order, n, hot, segments)
             out = parts.withColumns(_metric_columns([*keys, _SEG], [*order, _SALT], n))
             return _finish(out.filter(~F.col(_CTX)).drop(_SEG, _CTX, _SALT))
     return _finish(df.withColumns(_metric_columns(keys, order, n)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fxlens.functions.dates import date_label, midnight
 from fxlens.functions.numbers import is_anomaly
+from fxlens.session import written
 
 #: Default anomaly threshold, in standard deviations.
 THRESHOLD = 1.5
@@ -77,13 +78,16 @@ def in_date_range(metrics: DataFrame, start: dt.date | str, end: dt.date | str)
 def list_currencies(rows: DataFrame) -> DataFrame:
     """Distinct currencies in order of first appearance, then code-point order.
 
-    The grouped aggregate leaves one row per distinct code, a table bounded by
-    the code space rather than by the data, so the final numbering runs in one
-    small task.
+    Codes are free text, so there may be many. They are sorted into ranges, each
+    range is numbered by its own task, and the ranges before it add their sizes.
     """
     first = rows.groupBy("currency").agg(F.min("date").alias("first_date"))
-    order = Window.orderBy(F.col("first_date").asc(), F.col("currency").asc())
-    return first.select("currency", "first_date", F.row_number().over(order).cast("int").alias("position"))
+    order = [F.col("first_date").asc(), F.col("currency").asc()]
+    ranged = written(first.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "currencies")
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + F.col("_before")
+    return ranged.join(before, "_range").select("currency", "first_date", place.cast("int").alias("position"))
 
 
 def series_summary(scored: DataFrame, keys=("base", "currency"), threshold: float = THRESHOLD) -> DataFrame:

@@ -24,14 +24,11 @@ from fxlens.operators.extract import (
 from fxlens.schemas import RATE_HISTORY
 from fxlens.sources.files import read_csv_backup
 from fxlens.sources.store import append_batch, overwrite_table, read_batch, read_batches
+from fxlens.sources.tables import MissingInput
 
 HISTORY_COLUMNS = [f.name for f in RATE_HISTORY.fields]
 
 
-class MissingInput(ValueError):
-    """A stage received no input, or an input without a required column."""
-
-
 def require_input(df: DataFrame | None, columns: Sequence[str]) -> DataFrame:
     """Fail unless ``df`` exists and has ``columns``; inspects the schema only."""
     if df is None:

@@ -16,9 +16,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+class MissingInput(ValueError):
+    """A stage received no input, or an input without a required column."""
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """One input table with its declared schema.
+
+    A column that the files lack would read as NULL under a declared schema, so
+    the files' own columns are looked at first.
+    """
+    path = table_path(data_dir, name)
+    own = spark.read.parquet(path).columns
+    missing = [f.name for f in TABLES[name].fields if f.name not in own]
+    if missing:
+        raise MissingInput(f"{name} lacks column(s): {', '.join(missing)}")
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
