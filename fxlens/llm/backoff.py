@@ -26,7 +26,7 @@ from fxlens.llm.text import mix, pieces, words_of
 from fxlens.llm.work import Scratch
 
 #: Pairs are counted for words seen this often in training; rarer words are scored, and lead on, by their own frequency.
-PAIR_WORDS_FROM = 100
+PAIR_WORDS_FROM = 20
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Added to each count in the plain model that scores are compared with.
@@ -162,7 +162,9 @@ def backoff_scores(docs: DataFrame, trained: Column, key: str = "doc_id", text:
     weights = weights.join(words.select(F.col("codes").alias("history"), F.col("c").alias("ch")), "history", "left").select(
         F.col("history").alias("codes"), ((1 - F.col("kept") / (begun + 1)) / (1 - F.col("named"))).alias("weight"))
     counted = pairs.select("block", "at", "pair").join(seen.select("pair", "c"), "pair").groupBy("block").agg(F.collect_list(F.struct("at", "c")).alias("pairs"))
-    histories = blocks.select("block", F.posexplode(F.concat("codes", F.array(F.lit(int(_START))).cast("array<bigint>"))).alias("at", "codes"))
+    leading = F.transform(F.filter("words", lambda w: w["c"] >= PAIR_WORDS_FROM), lambda w: F.struct(w["at"].alias("at"), F.get("codes", w["at"]).alias("codes")))
+    start = F.array(F.struct(F.size("codes").alias("at"), F.lit(int(_START)).cast("long").alias("codes")))
+    histories = blocks.select("block", F.explode(F.concat(F.coalesce(leading, F.array_except(start, start)), start)).alias("h")).select("block", "h.*")
     weighed = histories.join(weights, "codes").groupBy("block").agg(F.collect_list(F.struct("at", "weight")).alias("weights"))
     blocks = blocks.join(counted, "block", "left").join(weighed, "block", "left")
 
