@@ -16,12 +16,12 @@ unparted in both sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fxlens.llm.components import connected_components
 from fxlens.llm.text import mix, pieces, windows, words_of
@@ -34,6 +34,9 @@ PERCENT = 80
 FREQUENT_SHINGLES = 1_000_000
 #: Documents that must hold a shingle before it can count as frequent.
 FREQUENT_FROM = 20
+#: 64-bit words of a set's sketch, and keys that a document names before each of its own when pairs are looked for.
+SKETCH_WORDS = 16
+KEYS_BEFORE = 4
 #: So many documents to compare are named to every task; beyond that, texts are shuffled to meet their names.
 BROADCAST_IDS = 1_000_000
 _COUNTED_AT_ONCE = 4_000_000
@@ -52,6 +55,17 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray,
         yield row, np.bincount(text[new], minlength=len(piece)), codes[new]
 
 
+def sketches(sizes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """A row of bits for each set: the parity of the number of its members that fall on each bit.
+
+    Two rows differ in no more bits than their sets differ in members.
+    """
+    bits = np.zeros((len(sizes), SKETCH_WORDS), np.uint64)
+    place = marks % np.uint64(64 * SKETCH_WORDS)
+    np.bitwise_xor.at(bits, (np.repeat(np.arange(len(sizes)), sizes), (place >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
+    return bits
+
+
 def frequent_shingles(docs: DataFrame, text: str, size: int) -> np.ndarray:
     """Sorted shingles that many documents hold, at most ``FREQUENT_SHINGLES`` of them, the commonest first."""
 
@@ -113,9 +127,10 @@ def _index(docs: DataFrame, key: str, text: str, size: int, percent: int) -> Dat
                     batch.column(0).slice(row, len(sizes)), pa.array(sizes.astype(np.int64)), pa.array((sums[ends] - sums[ends - sizes]).view(np.int64)),
                     pa.array([p for p, _ in parts], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([k for _, k in parts]).view(np.int64))),
-                ], ["id", "n", "code", "prefix", "keys"])
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketches(sizes, marks).ravel().view(np.int64))),
+                ], ["id", "n", "code", "prefix", "keys", "sketch"])
 
-    return docs.select(F.col(key).cast("long"), text).mapInArrow(keys, "id bigint, n bigint, code bigint, prefix bigint, keys array<bigint>")
+    return docs.select(F.col(key).cast("long"), text).mapInArrow(keys, "id bigint, n bigint, code bigint, prefix bigint, keys array<bigint>, sketch array<bigint>")
 
 
 def _sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
@@ -139,13 +154,13 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     Equal sets are joined first and searched once. Then each set is compared with
     the set it shares most keys with among the most central holders of its keys, which
     gathers most groups without comparing all their pairs. At last all pairs that
-    share a key but aren't yet in one component are compared, so no link that
-    would join two components is missed.
+    share a key but aren't yet in one component are compared, first by short sketches
+    of their sets, so no link that would join two components is missed.
     """
     scratch = Scratch(docs.sparkSession, "jaccard")
     index = scratch.keep(_index(docs, key, text, size, percent))
     alike = index.where("n > 0").groupBy("code", "n")
-    first = alike.agg(F.min(F.struct("id", "prefix", "keys")).alias("r"))
+    first = alike.agg(F.min(F.struct("id", "prefix", "keys", "sketch")).alias("r"))
     posts = scratch.keep(first.select(F.explode("r.keys").alias("k"), F.col("r.id").alias("id"), "n", F.col("r.prefix").alias("prefix")))
 
     shared = posts.groupBy("k").agg(F.count("*").alias("holders"), F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("k", "holders")
@@ -159,13 +174,10 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     links = scratch.keep(_verified(best, docs, key, text, size, percent))
     groups = scratch.keep(connected_components(links, "a", "b"))
 
-    held = posts.withColumn("id", F.col("d.id")).join(groups, "id", "left").select("k", "d", F.coalesce("component", "id").alias("c"))
-    sizes = held.groupBy("k", "c").agg(F.count("*").alias("m"))
-    main = sizes.groupBy("k").agg(F.max(F.struct("m", "c")).alias("top"), F.count("*").alias("parts")).where("parts > 1").select("k", F.col("top.c").alias("main"))
-    held = held.join(main, "k")
-    others = held.where("c != main").select("k", F.col("d").alias("a"), F.col("c").alias("ca"))
-    crossing = others.join(held, "k").where("ca != c AND (c = main OR a.id < d.id)").select("k", "a", F.col("d").alias("b"))
-    more = scratch.keep(_verified(_possible(crossing, percent), docs, key, text, size, percent))
+    held = posts.select("k", F.col("d.id").alias("id"), F.col("d.n").alias("n")).join(groups, "id", "left").withColumn("c", F.coalesce("component", "id"))
+    parted = held.groupBy("k").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("k")
+    crossing = _crossing(held.join(parted, "k").select("k", "id", "n", "c"), first.select("r.id", "r.sketch"), percent, scratch)
+    more = scratch.keep(_verified(crossing, docs, key, text, size, percent))
 
     groups = connected_components(links.unionByName(more), "a", "b")
     classes = first.select("code", "n", F.col("r.id").alias("id")).join(groups, "id", "left").select("code", "n", F.coalesce("component", "id").alias("c"))
@@ -174,6 +186,23 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("c", "id").alias("component_id"))
 
 
+def _crossing(held: DataFrame, sketches: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs ``a < b`` of different components that share a key and whose sketches allow them to be similar.
+
+    Similar sets differ in few members, hence in few bits. A pair meets at each key
+    it shares; one met at any of the keys just before is left to that key.
+    """
+    before = Window.partitionBy("id").orderBy("k").rowsBetween(-KEYS_BEFORE, -1)
+    held = scratch.keep(held.withColumn("before", F.collect_list("k").over(before)).join(sketches, "id"))
+    a, b = held.alias("a"), held.alias("b")
+    differing = reduce(Column.__add__, (F.bit_count(F.get("a.sketch", i).bitwiseXOR(F.get("b.sketch", i))) for i in map(F.lit, range(SKETCH_WORDS))))
+    fits = ((F.col("a.id") < F.col("b.id")) & (F.col("a.c") != F.col("b.c"))
+            & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
+            & (differing * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent))
+            & ~F.arrays_overlap("a.before", "b.before"))
+    return a.join(b, (F.col("a.k") == F.col("b.k")) & fits).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
 def _possible(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents that share enough of their prefixes to be similar at all, and how many keys they share."""
     counted = pairs.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(
