@@ -37,6 +37,8 @@ FREQUENT_FROM = 20
 #: 64-bit words of a set's sketch, and keys that a document names before each of its own when pairs are looked for.
 SKETCH_WORDS = 16
 KEYS_BEFORE = 4
+#: Sets of more members also get a histogram, as their sketches say little.
+HISTOGRAM_FROM = 400
 #: So many documents to compare are named to every task; beyond that, texts are shuffled to meet their names.
 BROADCAST_IDS = 1_000_000
 _COUNTED_AT_ONCE = 4_000_000
@@ -66,6 +68,19 @@ def sketches(sizes: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return bits
 
 
+def histograms(sizes: np.ndarray, marks: np.ndarray) -> list[bytes | None]:
+    """For each large set, how many members fall on each bit of its sketch, up to 255; None for other sets.
+
+    The differences of two histograms add up to no more than their sets' differing members.
+    """
+    large = sizes > HISTOGRAM_FROM
+    row = np.repeat(np.where(large, np.cumsum(large) - 1, -1), sizes)
+    place = (marks % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
+    counts = np.bincount((row * (64 * SKETCH_WORDS) + place)[row >= 0], minlength=int(large.sum()) * 64 * SKETCH_WORDS)
+    rows = iter(np.minimum(counts, 255).astype(np.uint8).reshape(-1, 64 * SKETCH_WORDS))
+    return [next(rows).tobytes() if x else None for x in large]
+
+
 def frequent_shingles(docs: DataFrame, text: str, size: int) -> np.ndarray:
     """Sorted shingles that many documents hold, at most ``FREQUENT_SHINGLES`` of them, the commonest first."""
 
@@ -128,9 +143,10 @@ def _index(docs: DataFrame, key: str, text: str, size: int, percent: int) -> Dat
                     pa.array([p for p, _ in parts], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([k for _, k in parts]).view(np.int64))),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketches(sizes, marks).ravel().view(np.int64))),
-                ], ["id", "n", "code", "prefix", "keys", "sketch"])
+                    pa.array(histograms(sizes, marks), pa.binary()),
+                ], ["id", "n", "code", "prefix", "keys", "sketch", "histogram"])
 
-    return docs.select(F.col(key).cast("long"), text).mapInArrow(keys, "id bigint, n bigint, code bigint, prefix bigint, keys array<bigint>, sketch array<bigint>")
+    return docs.select(F.col(key).cast("long"), text).mapInArrow(keys, "id bigint, n bigint, code bigint, prefix bigint, keys array<bigint>, sketch array<bigint>, histogram binary")
 
 
 def _sets(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
@@ -153,41 +169,62 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
 
     Equal sets are joined first and searched once. Then each set is compared with
     the set it shares most keys with among the most central holders of its keys, which
-    gathers most groups without comparing all their pairs. At last all pairs that
-    share a key but aren't yet in one component are compared, first by short sketches
-    of their sets, so no link that would join two components is missed.
+    gathers most groups without comparing all their pairs. Pairs that share a key but
+    aren't yet in one component are then found by short sketches of their sets. First
+    each set is compared with the one that has most such partners, then the likeliest pair
+    between any two components, at last all pairs whose ends are still apart, so no link
+    that would join components is missed.
     """
     scratch = Scratch(docs.sparkSession, "jaccard")
-    index = scratch.keep(_index(docs, key, text, size, percent))
-    alike = index.where("n > 0").groupBy("code", "n")
-    first = alike.agg(F.min(F.struct("id", "prefix", "keys", "sketch")).alias("r"))
-    posts = scratch.keep(first.select(F.explode("r.keys").alias("k"), F.col("r.id").alias("id"), "n", F.col("r.prefix").alias("prefix")))
-
-    shared = posts.groupBy("k").agg(F.count("*").alias("holders"), F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("k", "holders")
-    posts = scratch.keep(posts.join(shared, "k"))
+    whole = scratch.keep(_index(docs, key, text, size, percent))
+    posts = scratch.keep(whole.where("n > 0").groupBy("code", "n").agg(F.min(F.struct("id", "keys")).alias("r")).select(F.explode("r.keys").alias("k"), "r.id"))
+    index = scratch.keep(whole.drop("keys"))
+    scratch.drop(whole)
+
+    shared = posts.groupBy("k").agg(F.count("*").alias("holders")).where("holders > 1")
+    held = scratch.keep(posts.join(shared, "k"))
+    scratch.drop(posts)
     # The original of many edited copies shares more keys with more documents than any copy does.
-    central = posts.groupBy("id").agg(F.sum("holders").alias("rank"))
-    posts = scratch.keep(posts.join(central, "id").select("k", F.struct("rank", "id", "n", "prefix").alias("d")))
+    central = held.groupBy("id").agg(F.sum("holders").alias("rank")).join(index.select("id", "n", "prefix"), "id")
+    posts = scratch.keep(held.join(central, "id").select("k", F.struct("rank", "id", "n", "prefix").alias("d")))
     centres = posts.groupBy("k").agg(F.max("d").alias("a"))
     stars = posts.select("k", F.col("d").alias("b")).join(centres, "k").where("a.id != b.id")
     best = _possible(stars, percent).groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
-    links = scratch.keep(_verified(best, docs, key, text, size, percent))
-    groups = scratch.keep(connected_components(links, "a", "b"))
 
+    def verified(pairs: DataFrame) -> DataFrame:
+        return scratch.keep(_verified(pairs, index, docs, key, text, size, percent))
+
+    links = verified(best)
+    groups = scratch.keep(connected_components(links, "a", "b"))
     held = posts.select("k", F.col("d.id").alias("id"), F.col("d.n").alias("n")).join(groups, "id", "left").withColumn("c", F.coalesce("component", "id"))
     parted = held.groupBy("k").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("k")
-    crossing = _crossing(held.join(parted, "k").select("k", "id", "n", "c"), first.select("r.id", "r.sketch"), percent, scratch)
-    more = scratch.keep(_verified(crossing, docs, key, text, size, percent))
+    crossing = scratch.keep(_crossing(held.join(parted, "k").select("k", "id", "n", "c"), index.select("id", "sketch"), percent, scratch))
+
+    def apart(pairs: DataFrame) -> DataFrame:
+        """The pairs whose ends the links found so far don't join, with their components."""
+        groups = scratch.keep(connected_components(links, "a", "b"))
+        ends = [groups.select(F.col("id").alias(x), F.col("component").alias(f"c{x}")) for x in "ab"]
+        found = pairs.select("a", "b", "differing").join(ends[0], "a", "left").join(ends[1], "b", "left")
+        return scratch.keep(found.withColumns({f"c{x}": F.coalesce(f"c{x}", x) for x in "ab"}).where("ca != cb"))
+
+    partners = scratch.keep(crossing.groupBy("a").count().union(crossing.groupBy("b").count()).toDF("id", "n").groupBy("id").agg(F.sum("n").alias("n")))
+    hubs = [crossing.join(partners.toDF(y, "n"), y).groupBy(F.col(x).alias("id")).agg(F.max(F.struct("n", F.col(y).alias("hub"))).alias("h")) for x, y in ("ab", "ba")]
+    hubs = hubs[0].union(hubs[1]).groupBy("id").agg(F.max("h").alias("h")).select(F.least("id", "h.hub").alias("a"), F.greatest("id", "h.hub").alias("b"))
+    links = links.unionByName(verified(hubs.distinct()))
+    crossing = apart(crossing)
+    likeliest = crossing.groupBy(F.least("ca", "cb"), F.greatest("ca", "cb")).agg(F.min(F.struct("differing", "a", "b")).alias("p")).select("p.a", "p.b")
+    links = links.unionByName(verified(likeliest))
+    more = verified(apart(crossing))
 
     groups = connected_components(links.unionByName(more), "a", "b")
-    classes = first.select("code", "n", F.col("r.id").alias("id")).join(groups, "id", "left").select("code", "n", F.coalesce("component", "id").alias("c"))
+    classes = index.where("n > 0").groupBy("code", "n").agg(F.min("id").alias("id")).join(groups, "id", "left").select("code", "n", F.coalesce("component", "id").alias("c"))
     # A component's smallest document stands for its own set, so it is the smallest of all its members.
     return index.select("id", "n", "code").join(classes, ["code", "n"], "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("c", "id").alias("component_id"))
 
 
 def _crossing(held: DataFrame, sketches: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Pairs ``a < b`` of different components that share a key and whose sketches allow them to be similar.
+    """Pairs ``a < b`` of different components ``ca`` and ``cb`` that share a key and whose sketches allow them to be similar.
 
     Similar sets differ in few members, hence in few bits. A pair meets at each key
     it shares; one met at any of the keys just before is left to that key.
@@ -200,7 +237,8 @@ def _crossing(held: DataFrame, sketches: DataFrame, percent: int, scratch: Scrat
             & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
             & (differing * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent))
             & ~F.arrays_overlap("a.before", "b.before"))
-    return a.join(b, (F.col("a.k") == F.col("b.k")) & fits).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    return a.join(b, (F.col("a.k") == F.col("b.k")) & fits).select(
+        F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.c").alias("ca"), F.col("b.c").alias("cb"), differing.alias("differing")).distinct()
 
 
 def _possible(pairs: DataFrame, percent: int) -> DataFrame:
@@ -213,13 +251,35 @@ def _possible(pairs: DataFrame, percent: int) -> DataFrame:
     return counted.where(fits).select("a", "b", "shared")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def _close(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose histograms, if both sets have one, allow them to be similar."""
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.column(2).to_numpy()
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(len(n), -1).astype(np.int16) for k in (3, 4))
+            fits = np.abs(x - y).sum(axis=1, dtype=np.int64) * (100 + percent) <= n * (100 - percent)
+            yield batch.select([0, 1]).filter(pa.array(fits))
+
+    large = "ha IS NOT NULL AND hb IS NOT NULL"
+    return pairs.where(f"NOT ({large})").select("a", "b").unionByName(
+        pairs.where(large).select("a", "b", "members", "ha", "hb").mapInArrow(close, "a bigint, b bigint"))
+
+
+def _verified(pairs: DataFrame, index: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough; large sets are compared by their histograms first."""
     scratch = Scratch(docs.sparkSession, "jaccard-pairs")
+
+    def named(table: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
+        ids = scratch.keep(pairs.select(F.col("a").alias(column)).union(pairs.select("b")).distinct())
+        return table.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, column, "left_semi")
+
     pairs = scratch.keep(pairs.select("a", "b"))
-    ids = scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct())
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = scratch.keep(_sets(docs.join(wanted, key, "left_semi"), key, text, size))
+    known = scratch.keep(named(index.select("id", "n", "histogram"), "id", pairs))
+    both = (pairs.join(known.toDF("a", "na", "ha"), "a").join(known.toDF("b", "nb", "hb"), "b")
+            .select("a", "b", (F.col("na") + F.col("nb")).alias("members"), "ha", "hb"))
+    pairs = scratch.keep(_close(scratch.keep(both), percent))
+    sets = scratch.keep(_sets(named(docs, key, pairs), key, text, size))
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("codes").alias("ca")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("codes").alias("cb")), "b"))
     common = F.size(F.array_intersect("ca", "cb"))
