@@ -207,9 +207,9 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
         found = pairs.select("a", "b", "differing").join(ends[0], "a", "left").join(ends[1], "b", "left")
         return scratch.keep(found.withColumns({f"c{x}": F.coalesce(f"c{x}", x) for x in "ab"}).where("ca != cb"))
 
-    partners = scratch.keep(crossing.groupBy("a").count().union(crossing.groupBy("b").count()).toDF("id", "n").groupBy("id").agg(F.sum("n").alias("n")))
-    hubs = [crossing.join(partners.toDF(y, "n"), y).groupBy(F.col(x).alias("id")).agg(F.max(F.struct("n", F.col(y).alias("hub"))).alias("h")) for x, y in ("ab", "ba")]
-    hubs = hubs[0].union(hubs[1]).groupBy("id").agg(F.max("h").alias("h")).select(F.least("id", "h.hub").alias("a"), F.greatest("id", "h.hub").alias("b"))
+    both = crossing.select("a", "b").unionByName(crossing.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    partners = both.groupBy("b").agg(F.count("*").alias("partners"))
+    hubs = both.join(partners, "b").groupBy("a").agg(F.max(F.struct("partners", "b")).alias("hub")).select(F.least("a", "hub.b").alias("a"), F.greatest("a", "hub.b").alias("b"))
     links = links.unionByName(verified(hubs.distinct()))
     crossing = apart(crossing)
     likeliest = crossing.groupBy(F.least("ca", "cb"), F.greatest("ca", "cb")).agg(F.min(F.struct("differing", "a", "b")).alias("p")).select("p.a", "p.b")
