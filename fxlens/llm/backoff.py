@@ -1,14 +1,16 @@
 """Score texts with a Katz backoff language model that is learnt from the same table.
 
-A word after a word it has followed in training gets the Good-Turing discounted
-share of that pair. What the discounts free goes to the words not seen there, in
-proportion to their own, likewise discounted, frequency: the backoff. Each history's
-weight is computed from all its pairs, so its probabilities sum to one exactly. A
-history counts once more than it was seen, so that one whose pairs are all too
-frequent for a discount still leaves something to other words.
+A word after two words it has followed in training gets the Good-Turing discounted
+share of that triple. What the discounts free goes to the words not seen there, in
+proportion to their probability after the last word alone: the backoff. That one is
+made in the same way from pairs, and backs off to the words' own, likewise discounted,
+frequency. All pairs and triples count, however rare. Each history's weight is computed
+from all that follows it, so its probabilities sum to one exactly. A history counts
+once more than it was seen, so that one whose followers are all too frequent for a
+discount still leaves something to other words.
 
 Texts are kept as blocks of word numbers. Counts are summed in tables partitioned by
-word or pair, and each block gets back only the counts it asks for, so no task and
+word, pair or triple, and each block gets back only the counts it asks for, so no task and
 no driver ever holds the model.
 """
 
@@ -25,8 +27,6 @@ from pyspark.sql import functions as F
 from fxlens.llm.text import mix, pieces, words_of
 from fxlens.llm.work import Scratch
 
-#: Pairs are counted for words seen this often in training; rarer words are scored, and lead on, by their own frequency.
-PAIR_WORDS_FROM = 20
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Added to each count in the plain model that scores are compared with.
@@ -94,16 +94,30 @@ def _encoded(docs: DataFrame, key: str, text: str, trained: Column) -> DataFrame
     return rows.mapInArrow(encode, "ids array<bigint>, trained array<boolean>, sizes array<bigint>, tokens binary, codes array<bigint>, counts array<bigint>")
 
 
-def _pairs(tokens: np.ndarray, sizes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions whose word and history both have pairs, the different pairs (history * words + word), and each position's pair.
+class _Grams:
+    """The different pairs and triples of a block, and which of them ends at each position (-1 for none).
 
-    ``known`` says for each word number if it has pairs; the last entry is the start of a text.
+    ``counts`` are those of the block's words in training, and last that of the start of a text.
+    Only what has a word that training lacks is left out, as it can't have been seen.
     """
-    history = np.concatenate([[0], tokens[:-1]]).astype(np.int64)
-    history[np.cumsum(sizes) - sizes] = len(known) - 1
-    at = np.flatnonzero(known[tokens] & known[history])
-    pairs, which = np.unique(history[at] * len(known) + tokens[at], return_inverse=True)
-    return at, pairs, which
+
+    def __init__(self, tokens: np.ndarray, sizes: np.ndarray, counts: np.ndarray):
+        starts, size = np.cumsum(sizes) - sizes, len(counts)
+        self.history = np.concatenate([[0], tokens[:-1]]).astype(np.int64)
+        self.history[starts] = size - 1
+        pairs, self.pair = self._numbered((counts[tokens] > 0) & (counts[self.history] > 0), self.history * size + tokens)
+        self.first, self.second = np.divmod(pairs, size)
+        self.before = np.concatenate([[-1], self.pair[:-1]])
+        self.before[starts] = -1
+        triples, self.triple = self._numbered((self.pair >= 0) & (self.before >= 0), self.before * len(pairs) + self.pair)
+        self.longer, self.lower = np.divmod(triples, max(1, len(pairs)))
+
+    @staticmethod
+    def _numbered(there: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        different, which = np.unique(codes[there], return_inverse=True)
+        out = np.full(len(codes), -1)
+        out[there] = which
+        return different, out
 
 
 def _dense(found: pa.Scalar, size: int, field: str = "c", kind=np.int64) -> np.ndarray:
@@ -136,58 +150,80 @@ def backoff_scores(docs: DataFrame, trained: Column, key: str = "doc_id", text:
     told = asked.join(words, "codes").groupBy("block").agg(F.collect_list(F.struct("at", "c")).alias("words"))
     blocks = scratch.keep(blocks.drop("counts").join(told, "block", "left"))
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, sizes, trains, tokens, codes, found in zip(*(batch.column(k) for k in range(6))):
-                tokens, sizes = np.frombuffer(zstandard.decompress(tokens.as_buffer()), "<i4"), sizes.values.to_numpy()
-                codes = np.append(codes.values.to_numpy().view(np.uint64), _START)
-                counts = np.append(_dense(found, len(codes) - 1), starts)
-                at, pairs, which = _pairs(tokens, sizes, counts >= PAIR_WORDS_FROM)
-                train = np.repeat(trains.values.to_numpy(zero_copy_only=False), sizes)[at]
-                h, w = np.divmod(pairs, len(codes))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(pairs), block.as_py())), pa.array(np.arange(len(pairs), dtype=np.int32)), pa.array(mix(codes[h] * np.uint64(3) + codes[w]).view(np.int64)),
-                    pa.array(codes[h].view(np.int64)), pa.array(counts[w]), pa.array(np.bincount(which[train], minlength=len(pairs)).astype(np.int64))],
-                    ["block", "at", "pair", "history", "cw", "n"])
-
-    pairs = blocks.select("block", "sizes", "trained", "tokens", "codes", "words").mapInArrow(
-        count_pairs, "block bigint, at int, pair bigint, history bigint, cw bigint, n bigint")
-    seen = pairs.where("n > 0").groupBy("pair").agg(F.sum("n").alias("c"), *(F.max(c).alias(c) for c in ("history", "cw")))
-    seen = scratch.keep(seen)
-    factor = discounts(_counts_of_counts(seen))
-    # What a history's pairs leave over, spread over the words they don't name.
-    kept = F.col("c") * F.element_at(F.array(*map(F.lit, factor.tolist())), F.least("c", F.lit(DISCOUNTED + 1)).cast("int") + 1)
-    weights = seen.groupBy("history").agg(F.sum(kept).alias("kept"), F.sum(single.column(F.col("cw"))).alias("named"))
-    begun = F.when(F.col("history") == int(_START), F.lit(starts)).otherwise(F.col("ch"))
-    weights = weights.join(words.select(F.col("codes").alias("history"), F.col("c").alias("ch")), "history", "left").select(
-        F.col("history").alias("codes"), ((1 - F.col("kept") / (begun + 1)) / (1 - F.col("named"))).alias("weight"))
-    counted = pairs.select("block", "at", "pair").join(seen.select("pair", "c"), "pair").groupBy("block").agg(F.collect_list(F.struct("at", "c")).alias("pairs"))
-    leading = F.transform(F.filter("words", lambda w: w["c"] >= PAIR_WORDS_FROM), lambda w: F.struct(w["at"].alias("at"), F.get("codes", w["at"]).alias("codes")))
+    def grams(triples: bool):
+        """Rows of the blocks' different pairs or triples, with how often training has them in the block."""
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, sizes, trains, tokens, codes, found in zip(*(batch.column(k) for k in range(6))):
+                    tokens, sizes = np.frombuffer(zstandard.decompress(tokens.as_buffer()), "<i4"), sizes.values.to_numpy()
+                    codes = np.append(codes.values.to_numpy().view(np.uint64), _START)
+                    counts = np.append(_dense(found, len(codes) - 1), starts)
+                    g = _Grams(tokens, sizes, counts)
+                    own = pair = mix(codes[g.first] * np.uint64(3) + codes[g.second])
+                    which, more = g.pair, {"history": codes[g.first].view(np.int64), "ch": counts[g.first], "cw": counts[g.second]}
+                    if triples:
+                        own = mix(pair[g.longer] * np.uint64(5) + pair[g.lower])
+                        which, more = g.triple, {"history": pair[g.longer].view(np.int64), "lower": pair[g.lower].view(np.int64)}
+                    train = np.repeat(trains.values.to_numpy(zero_copy_only=False), sizes) & (which >= 0)
+                    yield pa.RecordBatch.from_pydict({
+                        "block": np.full(len(own), block.as_py()), "at": np.arange(len(own), dtype=np.int32), "gram": own.view(np.int64),
+                        "n": np.bincount(which[train], minlength=len(own)).astype(np.int64), **more})
+        return count
+
+    def discounted(count: str, factor: np.ndarray) -> Column:
+        return F.col(count) * F.element_at(F.array(*map(F.lit, factor.tolist())), F.least(count, F.lit(DISCOUNTED + 1)).cast("int") + 1)
+
+    def told_grams(asked: DataFrame, seen: DataFrame, name: str, *columns: str) -> DataFrame:
+        found = asked.select("block", "at", "gram").join(seen.select("gram", *columns), "gram")
+        return found.groupBy("block").agg(F.collect_list(F.struct("at", *columns)).alias(name))
+
+    asking = blocks.select("block", "sizes", "trained", "tokens", "codes", "words")
+    pairs = asking.mapInArrow(grams(False), "block bigint, at int, gram bigint, n bigint, history bigint, ch bigint, cw bigint")
+    triples = asking.mapInArrow(grams(True), "block bigint, at int, gram bigint, n bigint, history bigint, lower bigint")
+    seen = scratch.keep(pairs.where("n > 0").groupBy("gram").agg(F.sum("n").alias("c"), *(F.max(c).alias(c) for c in ("history", "ch", "cw"))))
+    seen_triples = scratch.keep(triples.where("n > 0").groupBy("gram").agg(F.sum("n").alias("c"), *(F.max(c).alias(c) for c in ("history", "lower"))))
+    factor, triple_factor = discounts(_counts_of_counts(seen)), discounts(_counts_of_counts(seen_triples))
+
+    # What a history's followers leave over, spread over the words they don't name.
+    left_over = (1 - F.col("kept") / (F.col("ch") + 1)) / (1 - F.col("named"))
+    weights = seen.groupBy("history").agg(F.sum(discounted("c", factor)).alias("kept"), F.sum(single.column(F.col("cw"))).alias("named"), F.max("ch").alias("ch")).select(
+        F.col("history").alias("codes"), left_over.alias("weight"))
+    lower = seen.select(F.col("gram").alias("lower"), (discounted("c", factor) / (F.col("ch") + 1)).alias("share"))
+    after_pairs = seen_triples.join(lower, "lower").groupBy("history").agg(F.sum(discounted("c", triple_factor)).alias("kept"), F.sum("share").alias("named"))
+    seen = seen.select("gram", "c").join(after_pairs.withColumnRenamed("history", "gram"), "gram", "left").withColumn("ch", F.col("c")).select(
+        "gram", "c", F.coalesce(left_over, F.lit(1.0)).alias("weight"))
+
+    leading = F.transform("words", lambda w: F.struct(w["at"].alias("at"), F.get("codes", w["at"]).alias("codes")))
     start = F.array(F.struct(F.size("codes").alias("at"), F.lit(int(_START)).cast("long").alias("codes")))
     histories = blocks.select("block", F.explode(F.concat(F.coalesce(leading, F.array_except(start, start)), start)).alias("h")).select("block", "h.*")
     weighed = histories.join(weights, "codes").groupBy("block").agg(F.collect_list(F.struct("at", "weight")).alias("weights"))
-    blocks = blocks.join(counted, "block", "left").join(weighed, "block", "left")
+    blocks = (blocks.join(told_grams(pairs, seen, "pairs", "c", "weight"), "block", "left")
+              .join(told_grams(triples, seen_triples, "triples", "c"), "block", "left").join(weighed, "block", "left"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, sizes, tokens, codes, found, pairs, weights in zip(*(batch.column(k) for k in range(7))):
+            for ids, sizes, tokens, codes, found, pairs, triples, weights in zip(*(batch.column(k) for k in range(8))):
                 tokens, sizes = np.frombuffer(zstandard.decompress(tokens.as_buffer()), "<i4"), sizes.values.to_numpy()
                 counts = np.append(_dense(found, len(codes.values)), starts)
-                at, different, which = _pairs(tokens, sizes, counts >= PAIR_WORDS_FROM)
-                history = np.concatenate([[0], tokens[:-1]])
-                history[np.cumsum(sizes) - sizes] = len(counts) - 1
+                g = _Grams(tokens, sizes, counts)
                 weight = _dense(weights, len(counts), "weight", float)
                 weight[weight == 0] = 1  # a history without pairs leaves everything to the words themselves
-                share = single.share(counts[tokens]) * weight[history]
-                c = _dense(pairs, len(different))[which]
-                share[at] = np.where(c > 0, c * factor[np.minimum(c, DISCOUNTED + 1)] / (counts[history[at]] + 1), share[at])
+                # The last entry of each is that of positions without a pair or triple.
+                c, c3 = _dense(pairs, len(g.first) + 1), _dense(triples, len(g.longer) + 1)
+                pair_weight = _dense(pairs, len(c), "weight", float)
+                pair_weight[c == 0] = 1
+                share = single.share(counts[tokens]) * weight[g.history]
+                n = c[g.pair]
+                share = np.where(n > 0, n * factor[np.minimum(n, DISCOUNTED + 1)] / (counts[g.history] + 1), share)
+                n = c3[g.triple]
+                share = np.where(n > 0, n * triple_factor[np.minimum(n, DISCOUNTED + 1)] / (c[g.before] + 1), share * pair_weight[g.before])
                 base = np.log10((counts[tokens] + ADDED) / (total + ADDED * (types + 1)))
                 doc = np.repeat(np.arange(len(sizes)), sizes)
                 sums = [np.bincount(doc, weights=x, minlength=len(sizes)) for x in (counts[tokens] > 0, base, np.log10(share))]
                 yield pa.RecordBatch.from_arrays([ids.values, pa.array(sizes), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
                                                  ["id", "n_tokens", "n_known", "base_score", "score"])
 
-    scored = blocks.select("ids", "sizes", "tokens", "codes", "words", "pairs", "weights").mapInArrow(
+    scored = blocks.select("ids", "sizes", "tokens", "codes", "words", "pairs", "triples", "weights").mapInArrow(
         score, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("id").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -63,15 +63,15 @@ def components(ids, linked):
     return root
 
 
-def test_backoff_scores_sum_the_models_probabilities(docs, no_docs, texts, monkeypatch):
-    monkeypatch.setattr(backoff, "PAIR_WORDS_FROM", 3)
+def test_backoff_scores_sum_the_models_probabilities(docs, no_docs, texts):
     got = {r[0]: r for r in backoff.backoff_scores(docs, F.col("doc_id") % 5 != 0).collect()}
     lines = {k: [*words(t), "<end>"] for k, t in texts.items()}
     train = [k for k in texts if k % 5]
     count = Counter(w for k in train for w in lines[k])
     total = sum(count.values())
     seen = {**count, "<start>": len(train)}
-    pairs = Counter((a, b) for k in train for a, b in zip(["<start>", *lines[k]], lines[k]) if seen[a] >= 3 and seen[b] >= 3)
+    pairs = Counter((a, b) for k in train for a, b in zip(["<start>", *lines[k]], lines[k]))
+    triples = Counter(t for k in train for t in zip(["<start>", *lines[k]], lines[k], lines[k][1:]))
     single = backoff.Unigrams(total, len(count), Counter(count.values()))
     factor = backoff.discounts(Counter(pairs.values()))
     share = {w: float(single.share(np.array([c]))[0]) for w, c in count.items()}
@@ -80,8 +80,15 @@ def test_backoff_scores_sum_the_models_probabilities(docs, no_docs, texts, monke
     for (a, b), c in pairs.items():
         after.setdefault(a, {})[b] = c * factor[min(c, 6)] / (seen[a] + 1)
     weight = {a: (1 - sum(x.values())) / (1 - sum(share[w] for w in x)) for a, x in after.items()}
+    factor3, after3 = backoff.discounts(Counter(triples.values())), {}
+    for (a, b, c), n in triples.items():
+        after3.setdefault((a, b), {})[c] = n * factor3[min(n, 6)] / (pairs[a, b] + 1)
+    weight3 = {(a, b): (1 - sum(x.values())) / (1 - sum(after[b][w] for w in x)) for (a, b), x in after3.items()}
+    by_pair = lambda a, b: after.get(a, {}).get(b) or weight.get(a, 1) * share.get(b, single.unknown)
+    by_triple = lambda a, b, c: after3.get((a, b), {}).get(c) or weight3.get((a, b), 1) * by_pair(b, c)
+    assert math.isclose(sum(by_triple("<start>", "ba", w) for w in count) + weight3["<start>", "ba"] * weight["ba"] * single.unknown, 1)
     for k, line in lines.items():
-        chance = [after.get(a, {}).get(b) or weight.get(a, 1) * share.get(b, single.unknown) for a, b in zip(["<start>", *line], line)]
+        chance = [by_pair("<start>", line[0]), *(by_triple(*t) for t in zip(["<start>", *line], line, line[1:]))]
         base = sum(math.log10((count[w] + 0.1) / (total + 0.1 * (len(count) + 1))) for w in line)
         assert got[k]["n_tokens"] == len(line) and got[k]["train_tokens"] == total
         assert math.isclose(got[k]["base_score"], base) and math.isclose(got[k]["score"], sum(map(math.log10, chance)))
