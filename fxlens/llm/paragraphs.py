@@ -2,9 +2,10 @@
 
 A paragraph is a line, cut after each sentence of some length, so that a passage
 copied into the middle of other text is still cut as it is elsewhere. MinHash
-signatures of its word shingles are split into bands; paragraphs that agree in a
-band are compared exactly, and those that are similar form groups by connected
-components.
+signatures of its word shingles are split into bands. Paragraphs that agree in a
+band are compared exactly, first with two of the band, which gathers most groups,
+then with all of the band that are still in other groups. Similar ones form groups
+by connected components.
 """
 
 from __future__ import annotations
@@ -28,6 +29,11 @@ RECALL = 0.98
 BAND_ROWS = 2
 #: Paragraphs of fewer words are left alone, and a sentence this long ends a paragraph.
 LEAST_WORDS = 8
+#: Paragraphs of a band that are compared with each other at once, and their words, about.
+BLOCK = 512
+BLOCK_WORDS = 500_000
+#: Cells of the table of paragraphs and shingles that a comparison holds at once.
+CELLS = 1 << 23
 
 _SENTENCE_END = np.zeros(256, bool)
 _SENTENCE_END[[0x2E, 0x21, 0x3F]] = True
@@ -104,6 +110,46 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> Da
     return rows.mapInArrow(sets, "code bigint, shingles array<bigint>")
 
 
+def _similar(sets: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of ``sets`` that are similar, smaller place first."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    row, column = np.repeat(np.arange(len(sets)), sizes)[shared], column[shared]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], np.unique(column[order], return_inverse=True)[1]
+    common, width = np.zeros((len(sets), len(sets)), np.float32), max(1, CELLS // len(sets))
+    for first in range(0, column[-1] + 1 if len(column) else 0, width):
+        i, j = np.searchsorted(column, [first, first + width])
+        held = np.zeros((len(sets), min(width, column[-1] + 1 - first)), np.float32)
+        held[row[i:j], column[i:j] - first] = 1
+        common += held @ held.T
+    return np.nonzero(np.triu(common >= similarity * (sizes[:, None] + sizes - common.astype(float)), 1))
+
+
+def _across(banded: DataFrame, ends: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between paragraphs of a band that are in different groups, each compared with every other."""
+    # The ends of a band have been compared with all of it.
+    rest = (banded.join(ends, "band").where("code != least AND code != most").select("band", "code").distinct()
+            .join(groups.withColumnRenamed("id", "code"), "code", "left").withColumn("component", F.coalesce("component", "code"))
+            .join(sets.select("code", F.size("shingles").alias("size")), "code"))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_WORDS)).cast("int")
+    bands = rest.groupBy("band").agg(parts.alias("parts"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    part, other = F.pmod(F.xxhash64("code"), "parts").cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    # Two parts meet in one comparison, which also covers the pairs within each.
+    cells = (rest.join(bands.select("band", "parts"), "band").select("band", "code", "component", "parts", part).select("*", other)
+             .where("parts = 1 OR part != other").select("band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "code", "component"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        codes, component = table.column("code").to_numpy(), table.column("component").to_numpy()
+        a, b = _similar([s.values.to_numpy() for s in table.column("shingles")], similarity)
+        # One link for each two groups is enough.
+        links = np.unique(np.sort(np.column_stack([component[a], component[b]]), axis=1), axis=0)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return cells.join(sets, "code").groupBy("band", "i", "j").applyInArrow(compare, "a bigint, b bigint").where("a != b").distinct()
+
+
 def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row for each paragraph that has a copy or a similar one elsewhere, in any document or its own.
 
@@ -116,7 +162,7 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
     found = scratch.keep(_signed(docs, key, text, tuned_bands(similarity, RECALL)))
     banded = found.select("code", F.explode("bands").alias("band"))
     ends = banded.groupBy("band").agg(F.min("code").alias("least"), F.max("code").alias("most")).where("least < most")
-    # Each paragraph is compared with two of its band, so that a band of many similar ones doesn't give all pairs.
+    # Each paragraph is first compared with two of its band, so that a band of many similar ones doesn't give all pairs.
     near = banded.join(ends, "band").select("code", F.explode(F.array("least", "most")).alias("other")).where("code != other")
     pairs = scratch.keep(near.select(F.least("code", "other").alias("a"), F.greatest("code", "other").alias("b")).distinct())
 
@@ -129,7 +175,9 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
     common = F.size(F.array_intersect("sa", "sb"))
     alike = both.where(common >= similarity * (F.size("sa") + F.size("sb") - common)).select("a", "b")
 
-    groups = connected_components(alike, "a", "b")
+    groups = scratch.keep(connected_components(alike, "a", "b"))
+    across = _across(banded, ends, groups, sets, similarity)
+    groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(across), "a", "b")
     copies = found.groupBy("code").agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("first"))
     placed = copies.join(groups.withColumnRenamed("id", "code"), "code", "left").where("n > 1 OR component IS NOT NULL")
     placed = scratch.keep(placed.select("code", "first", F.coalesce("component", "code").alias("component_id")))

@@ -221,3 +221,20 @@ def test_repeated_paragraphs_leave_the_first(spark, no_docs):
     left = dict(paragraphs.without_repeats(docs, found).collect())
     assert left[1] == rows[1][1] and passage not in left[3] and left[4] is None and left[6] == rows[6][1]
     assert paragraphs.repeated_paragraphs(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("block", [paragraphs.BLOCK, 16])
+def test_near_copies_are_found_among_many_with_the_same_wording(spark, monkeypatch, block):
+    """Made-up passages in pairs, which all share a long text but are similar only to their partner."""
+    monkeypatch.setattr(paragraphs, "BLOCK", block)
+    draw = random.Random(12)
+    own = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    shared, rows = own(60), []
+    for i in range(60):
+        passage = shared + own(20)
+        rows += [(2 * i, " ".join(passage)), (2 * i + 1, " ".join([*passage[:-1], "changed"]))]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups: dict = {}
+    for r in found:
+        groups.setdefault(r["component_id"], set()).add(r["doc_id"])
+    assert sorted(map(sorted, groups.values())) == [[2 * i, 2 * i + 1] for i in range(60)]
