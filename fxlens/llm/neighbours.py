@@ -4,9 +4,11 @@ Each vector keeps a short list of its nearest known neighbours. The lists start
 from groups that random planes cut out of space, and improve round by round: all
 vectors that one vector knows, or that know it, are compared with each other. Links
 are the neighbours at or above the threshold, and connected components gather them.
-A list that is full of links may have lost some, so lists are then enlarged to the
-whole component. A brute-force audit of a sample measures the share of links found,
-and further rounds follow while it is too low.
+A list that is full of links may have lost some. Such lists are enlarged by the whole
+component and by the nearest vectors outside it, again and again until each holds one
+below the threshold or nothing is left outside. A brute-force audit of a sample
+measures the share of links found; further rounds follow while it is too low, and an
+error if it stays so.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ ROUNDS = 5
 #: Vectors of the audit, and the share of their links that must be found.
 AUDITED = 500
 RECALL = 0.99
+ATTEMPTS = 4
 
 
 def _units(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -64,7 +67,7 @@ def distinct_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def _compared(members: DataFrame, keys: list[str]) -> DataFrame:
-    """The nearest neighbours of each vector among those that share ``keys``, in blocks of about ``BLOCK``."""
+    """The nearest neighbours of each vector outside its component among those that share ``keys``, in blocks of about ``BLOCK``."""
     sizes = members.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1")
     block = F.pmod(F.xxhash64("id", *keys), F.ceil(F.col("_n") / BLOCK)).alias("_block")
 
@@ -72,11 +75,14 @@ def _compared(members: DataFrame, keys: list[str]) -> DataFrame:
         ids, x = table.column("id").to_numpy(), _units(table.column("v"))
         k = min(NEIGHBOURS, len(ids) - 1)
         cosine = x @ x.T
-        np.fill_diagonal(cosine, -2)
+        component = table.column("component").to_numpy()
+        cosine[component[:, None] == component] = -2
         near = np.argpartition(-cosine, max(k - 1, 0), axis=1)[:, :k]
-        return pa.table({"id": np.repeat(ids, k), "other": ids[near.ravel()], "cosine": np.take_along_axis(cosine, near, axis=1).ravel()})
+        found = np.take_along_axis(cosine, near, axis=1).ravel()
+        outside = found > -2
+        return pa.table({"id": np.repeat(ids, k)[outside], "other": ids[near.ravel()][outside], "cosine": found[outside]})
 
-    return members.join(sizes, keys).select(*keys, block, "id", "v").groupBy(*keys, "_block").applyInArrow(nearest, "id bigint, other bigint, cosine double")
+    return members.join(sizes, keys).select(*keys, block, "id", "component", "v").groupBy(*keys, "_block").applyInArrow(nearest, "id bigint, other bigint, cosine double")
 
 
 def _cut(vectors: DataFrame, count: int, first: int) -> DataFrame:
@@ -93,10 +99,10 @@ def _cut(vectors: DataFrame, count: int, first: int) -> DataFrame:
                     normals = np.random.default_rng([cutting, int(size)]).normal(size=(int(size), planes))
                     cell = ((x @ normals > 0) * (1 << np.arange(planes))).sum(axis=1).astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(x), cutting, np.int64)), part.column(1), pa.array(cell), part.column(0), part.column(2)],
-                        ["cutting", "size", "cell", "id", "v"])
+                        [pa.array(np.full(len(x), cutting, np.int64)), part.column(1), pa.array(cell), part.column(0), part.column(2), part.column(3)],
+                        ["cutting", "size", "cell", "id", "v", "component"])
 
-    return vectors.select("id", "size", "v").mapInArrow(cells, "cutting bigint, size bigint, cell bigint, id bigint, v binary")
+    return vectors.select("id", "size", "v", "component").mapInArrow(cells, "cutting bigint, size bigint, cell bigint, id bigint, v binary, component bigint")
 
 
 def _best(found: DataFrame) -> DataFrame:
@@ -106,13 +112,17 @@ def _best(found: DataFrame) -> DataFrame:
     return lists.select("id", F.explode("near").alias("n")).select("id", "n.other", "n.cosine")
 
 
-def _descend(graph: DataFrame, vectors: DataFrame, scratch: Scratch) -> DataFrame:
-    """Rounds of comparing the neighbours of neighbours, until the lists settle."""
+def _descend(graph: DataFrame, vectors: DataFrame, scratch: Scratch, inside: DataFrame | None = None) -> DataFrame:
+    """Rounds of comparing the neighbours of neighbours, until the lists settle.
+
+    ``inside`` holds neighbours within components, over which others may be found.
+    """
     for _ in range(ROUNDS):
-        known = graph.select(F.col("id").alias("centre"), F.col("other").alias("id"))
-        back = graph.select(F.col("other").alias("centre"), "id")
-        own = graph.select(F.col("id").alias("centre"), "id")
-        members = known.unionByName(back).unionByName(own).distinct().join(vectors.select("id", "v"), "id")
+        ways = graph if inside is None else graph.unionByName(inside)
+        known = ways.select(F.col("id").alias("centre"), F.col("other").alias("id"))
+        back = ways.select(F.col("other").alias("centre"), "id")
+        own = ways.select(F.col("id").alias("centre"), "id")
+        members = known.unionByName(back).unionByName(own).distinct().join(vectors.select("id", "component", "v"), "id")
         after = scratch.keep(_best(graph.unionByName(_compared(members, ["centre"]))))
         new, total = after.join(graph.select("id", "other"), ["id", "other"], "left_anti").count(), after.count()
         scratch.drop(graph)
@@ -122,6 +132,31 @@ def _descend(graph: DataFrame, vectors: DataFrame, scratch: Scratch) -> DataFram
     return graph
 
 
+def _enlarged(graph: DataFrame, vectors: DataFrame, least: float, first: int, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The components of all links, with those that full lists had no room for, and the next unused cutting.
+
+    A link is lost only if the lists of both its ends are full of links, so only such
+    vectors are searched again. Each of them joins another component every time, so
+    their components at least halve in number and the search ends.
+    """
+    links = graph.where(F.col("cosine") >= least).select("id", "other")
+    groups, lists = scratch.keep(connected_components(links, "id", "other")), graph
+    while True:
+        full = lists.groupBy("id").agg(F.min("cosine").alias("least")).where(F.col("least") >= least).select("id")
+        searched = scratch.keep(vectors.join(full, "id").join(groups, "id"))
+        count = searched.count()
+        if not count:
+            return groups, first
+        ids = searched.select("id", "component")
+        inside = graph.join(ids, "id").join(ids.select(F.col("id").alias("other"), F.col("component").alias("c")), "other").where("component = c")
+        lists = scratch.keep(_best(_compared(_cut(searched, count, first), ["cutting", "size", "cell"])))
+        lists = _descend(lists, searched, scratch, inside.select("id", "other", "cosine"))
+        first += CUTTINGS
+        links = lists.where(F.col("cosine") >= least).select("id", "other")
+        joined = groups.select("id", F.col("component").alias("other")).unionByName(links)
+        groups = scratch.keep(connected_components(joined, "id", "other"))
+
+
 def _counted(groups: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
     """For each vector in a component, how many others of it are linked with it; copies count each.
 
@@ -184,15 +219,20 @@ def linked_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embed
     """
     scratch = Scratch(vectors.sparkSession, "neighbours")
     alone = scratch.keep(distinct_vectors(vectors, key, vector))
-    count, graph = alone.count(), None
-    for attempt in range(4):
-        found = _compared(_cut(alone, count, attempt * CUTTINGS), ["cutting", "size", "cell"])
+    graph, first = None, 0
+    for _ in range(ATTEMPTS):
+        own = alone.withColumn("component", F.col("id"))
+        found = _compared(_cut(own, alone.count(), first), ["cutting", "size", "cell"])
         graph = scratch.keep(_best(found if graph is None else found.unionByName(graph)))
-        graph = _descend(graph, alone, scratch)
-        groups = scratch.keep(connected_components(graph.where(F.col("cosine") >= cosine), "id", "other"))
+        graph = _descend(graph, own, scratch)
+        first += CUTTINGS
+        groups, first = _enlarged(graph, alone, cosine, first, scratch)
         counts = scratch.keep(_counted(groups, alone, cosine))
-        if audit(alone, counts, cosine) >= RECALL:
+        recall = audit(alone, counts, cosine)
+        if recall >= RECALL:
             break
+    else:
+        raise RuntimeError(f"only {recall:.4f} of the links between vectors were found, less than {RECALL}")
     classes = alone.join(groups, "id", "left").join(counts, "id", "left").select(
         "v", F.coalesce("component", "id").alias("component_id"), (F.coalesce("links", "copies") - 1).alias("n_links"))
 

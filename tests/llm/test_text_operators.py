@@ -107,6 +107,17 @@ def test_vectors_link_as_in_a_full_comparison(spark):
     assert {k: (r["n_links"], r["component_id"], r["kept"]) for k, r in got.items()} == {k: (degree[k], root[k], root[k] == k) for k, _ in rows}
 
 
+def test_groups_of_very_close_vectors_link_with_each_other(spark):
+    draw = np.random.default_rng(5)
+    middle = draw.normal(size=16)
+    groups = middle + draw.normal(size=(10, 16)) * 0.08
+    x = np.repeat(groups, 20, axis=0) + draw.normal(size=(200, 16)) * 0.001
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert (unit @ unit.T).min() >= 0.95
+    got = neighbours.linked_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
+    assert {(r["n_links"], r["component_id"]) for r in got.collect()} == {(199, 0)}
+
+
 def test_token_counts_are_those_of_the_best_way(docs, texts):
     vocabulary = token_counts.Vocabulary({"▁ba": -2.0, "ba": -2.5, "ran": -2.0, "r": -4.0, "an": -3.0, "a": -1.0, "▁": -1.0, "b": -1.5, "▁ke": -3.0}, True)
     counter = token_counts.Counter(vocabulary)
