@@ -151,7 +151,9 @@ def _across(banded: DataFrame, ends: DataFrame, groups: DataFrame, sets: DataFra
 
 
 def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """One row for each paragraph that has a copy or a similar one elsewhere, in any document or its own.
+    """One row for each paragraph of ``LEAST_WORDS`` words or more that has a copy or a similar one elsewhere, in any document or its own.
+
+    Shorter lines, such as headings and signatures, are left alone even if they repeat exactly.
 
     ``key``, ``start`` and ``stop`` (bytes in the text's UTF-8), ``n_words``,
     ``component_id`` (the same for all paragraphs of a group) and ``kept`` (true for
