@@ -5,8 +5,8 @@ position is keyed by the smallest hash of a short string within its next ``lengt
 bytes, which depends on those bytes alone. Neighbouring positions mostly share their
 key and travel as one slice of text; equal slices are counted, not sent again. A task
 sorts the suffixes of its slices. In that order, positions with the same beginning
-stand together, and the previous smaller position among them is the earlier match
-that a longest-previous-factor array holds.
+stand together, so equal neighbours are repeats, and all but the first in the table's
+order have an earlier match.
 """
 
 from __future__ import annotations
