@@ -22,7 +22,7 @@ from fxlens.operators.series import SERIES_KEYS, keyed_rows
 from fxlens.plans.ingest import ingest_snapshots
 from fxlens.schemas import RATE_HISTORY, metrics_schema
 from fxlens.sources.marks import batch_name, load_marks, load_state, save_marks
-from fxlens.sources.store import append_units, list_batches, overwrite_table, read_batch, read_batches
+from fxlens.sources.store import append_units, known_batches, list_batches, overwrite_table, read_batch, read_batches
 
 _UNIT = "_fx_unit"
 
@@ -133,8 +133,9 @@ def refresh_table(
     _, _, seen = load_state(spark, metrics_table, keys)
     marks = take_marks(spark, metrics_table, keys)
     history = read_batches(spark, history_table, RATE_HISTORY)
-    if seen is not None and set(seen) <= set(names):
-        fresh = [b for b in batches if batch_name(b) not in set(seen)]
+    known = known_batches(spark, history_table, seen) if seen is not None else None
+    if known is not None:
+        fresh = [b for b in batches if batch_name(b) not in known]
         touched = keyed_rows(read_batch(spark, fresh, RATE_HISTORY), keys) if fresh else None
         count, since = context_start(touched, marks, keys) if touched is not None else (0, None)
         if count == 0:

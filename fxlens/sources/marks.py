@@ -5,8 +5,9 @@ of every row ever analysed. Instead each refresh saves the marks it leaves
 behind as a version under ``<metrics>/_marks`` (hidden from readers of the
 table by its leading underscore), with the names of the batches they cover.
 The next refresh reads the latest version plus only the batches committed
-since. If a covered batch has gone, because the table was overwritten, the
-version is ignored and the marks come from the whole table.
+since. If covered rows have gone, because the table was overwritten, the
+version is ignored and the marks come from the whole table. Batches that were
+merely merged (see ``store.compact_table``) stay covered.
 
 A version may also name the history batches the refresh that saved it had
 read whole. Every row of those batches is then analysed or late, so the next
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 from fxlens.operators.incremental import high_water_marks
 from fxlens.operators.series import keyed_rows
 from fxlens.schemas import metrics_schema
-from fxlens.sources.store import _commit, _fs, list_batches, new_batch_id, path_exists, read_batch
+from fxlens.sources.store import _commit, _fs, known_batches, list_batches, new_batch_id, path_exists, read_batch
 
 MARKS = "_marks"
 _ROWS = "rows"
@@ -74,8 +75,8 @@ def load_state(
     todo = batches
     version = _latest_version(spark, metrics_table)
     if version is not None:
-        covered = set(_names_in(spark, f"{version}/{_COVERED}"))
-        if covered <= set(names):
+        covered = known_batches(spark, metrics_table, _names_in(spark, f"{version}/{_COVERED}"))
+        if covered is not None:
             saved = spark.read.schema(marks_schema(keys)).parquet(f"{version}/{_ROWS}")
             todo = [b for b in batches if _name(b) not in covered]
             if path_exists(spark, f"{version}/{_HISTORY}"):
@@ -111,13 +112,18 @@ def _write_names(spark: SparkSession, names: Sequence[str], path: str) -> None:
 
 
 def save_marks(
-    spark: SparkSession, metrics_table: str, keys: Sequence[str], history_seen: Sequence[str] | None = None
+    spark: SparkSession, metrics_table: str, keys: Sequence[str], history_seen: Sequence[str] | None = None,
+    marks: DataFrame | None = None,
 ) -> str:
     """Save the table's current marks as a new version; returns its folder.
 
-    ``history_seen`` names the history batches the refresh read whole.
+    ``history_seen`` names the history batches the refresh read whole. ``marks``
+    are given by a caller that knows them to be the table's.
     """
-    marks, names, _ = load_state(spark, metrics_table, keys)
+    if marks is None:
+        marks, names, _ = load_state(spark, metrics_table, keys)
+    else:
+        names = [_name(b) for b in list_batches(spark, metrics_table)]
     staging = f"{metrics_table}/{MARKS}/_staging/{new_batch_id()}"
     marks.write.mode("errorifexists").parquet(f"{staging}/{_ROWS}")
     _write_names(spark, names, f"{staging}/{_COVERED}")
