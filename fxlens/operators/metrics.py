@@ -17,7 +17,7 @@ independently and every frame stays exact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,13 +40,15 @@ _SALT = "_fx_salt"
 _SALT_SEED = 17
 
 
-def _metric_columns(partition: Sequence[str], order: Sequence[str], n: int) -> dict[str, Column]:
+def _metric_columns(partition: Sequence[str], order: Sequence[str], n: int,
+                    over_frame: Mapping[str, Column]) -> dict[str, Column]:
     w = Window.partitionBy(*partition).orderBy(*ascending(order))
     frame = w.rowsBetween(1 - n, Window.currentRow)
     return {
         "prev_rate": F.lag("rate").over(w),
         "moving_avg_7d": F.avg("rate").over(frame),
         "volatility_7d": F.stddev_samp("rate").over(frame),
+        **{name: value.over(frame) for name, value in over_frame.items()},
     }
 
 
@@ -68,14 +70,14 @@ def hot_series(df: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFr
 
 
 def _segmented(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, hot: DataFrame,
-               segments: int) -> DataFrame:
+               segments: int, carry: Sequence[str] = ()) -> DataFrame:
     """Rows tagged with a segment and a salt, plus the context rows each segment needs.
 
     Rows of other series form segment 0 with salt 0. Rows of hot series are
     range-partitioned into ``segments`` partitions on the keys, the order
     columns and the salt; the partition index plus one is their segment. Range
     bounds come from a sample, so the tagged rows are written once, and segments
-    and context are both read from there.
+    and context are both read from there. Context rows bring the columns ``carry``.
     """
     marked = df.join(hot.select(*keys, F.lit(True).alias("_hot")), list(keys), "left")
     cold = marked.filter(F.col("_hot").isNull()).drop("_hot").withColumns(
@@ -93,10 +95,10 @@ def _segmented(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int,
     # exchange).
     last = Window.partitionBy(*keys, _SEG).orderBy(*descending([*order, _SALT]))
     tails = (
-        warm.select(*keys, _SEG, *order, _SALT, F.row_number().over(last).alias("_k"))
+        warm.select(*keys, _SEG, *order, _SALT, *carry, F.row_number().over(last).alias("_k"))
         .filter(F.col("_k") < F.lit(n))
         .groupBy(*keys, _SEG)
-        .agg(F.array_sort(F.collect_list(F.struct(*order, _SALT))).alias("_tail"))
+        .agg(F.array_sort(F.collect_list(F.struct(*order, _SALT, *carry))).alias("_tail"))
     )
     # The n-1 rows before a segment lie in the n-1 non-empty segments before it.
     before = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(1 - n, -1)
@@ -107,7 +109,7 @@ def _segmented(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int,
             *keys, _SEG,
             F.explode(F.slice("_pool", F.greatest(F.size("_pool") - F.lit(n - 2), F.lit(1)), n - 1)).alias("_r"),
         )
-        .select(*keys, _SEG, *[F.col("_r")[c].alias(c) for c in [*order, _SALT]], F.lit(True).alias(_CTX))
+        .select(*keys, _SEG, *[F.col("_r")[c].alias(c) for c in [*order, _SALT, *carry]], F.lit(True).alias(_CTX))
     )
     body = cold.unionByName(warm).withColumn(_CTX, F.lit(False))
     return body.unionByName(context, allowMissingColumns=True)
@@ -118,6 +120,8 @@ def add_metrics(
     keys: Sequence[str] = SERIES_KEYS,
     n: int = FRAME_ROWS,
     rows_per_task: int | None = ROWS_PER_TASK,
+    over_frame: Mapping[str, Column] | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Append ``prev_rate, change_percent, moving_avg_7d, volatility_7d, z_score``.
 
@@ -126,7 +130,10 @@ def add_metrics(
     (``keyed_rows``). ``rows_per_task=None`` always uses the single-exchange
     plan; otherwise series longer than that are split into segments, which
     costs one small aggregation to find them and a range exchange of their rows.
+    ``over_frame`` names further aggregates over each row's frame, which may read
+    the columns ``carry`` beside those named above.
     """
+    over_frame = over_frame or {}
     keys = list(keys)
     order = order_columns(df)
     if rows_per_task is not None:
@@ -134,10 +141,10 @@ def add_metrics(
         n_hot, hot_rows = hot.agg(F.count(F.lit(1)), F.sum("_n")).first()
         if n_hot:
             segments = -(-hot_rows // rows_per_task)
-            parts = _segmented(df, keys, order, n, hot, segments)
-            out = parts.withColumns(_metric_columns([*keys, _SEG], [*order, _SALT], n))
+            parts = _segmented(df, keys, order, n, hot, segments, carry)
+            out = parts.withColumns(_metric_columns([*keys, _SEG], [*order, _SALT], n, over_frame))
             return _finish(out.filter(~F.col(_CTX)).drop(_SEG, _CTX, _SALT))
-    return _finish(df.withColumns(_metric_columns(keys, order, n)))
+    return _finish(df.withColumns(_metric_columns(keys, order, n, over_frame)))
 
 
 def project_metrics(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:

@@ -18,11 +18,13 @@ from fxlens.functions.dates import normalize_date
 
 SERIES_KEYS = ("base", "currency")
 CURRENCY_KEYS = ("currency",)
-ORDER_COLUMNS = ("date", "processed_at", "rate")
+#: Tells exact copies of a row apart where two computations must order them alike.
+COPY = "_fx_copy"
+ORDER_COLUMNS = ("date", "processed_at", "rate", COPY)
 
 
 def order_columns(df: DataFrame) -> list[str]:
-    """The ordering columns present in ``df`` (``processed_at`` is optional)."""
+    """The ordering columns present in ``df`` (``processed_at`` and ``COPY`` are optional)."""
     return [c for c in ORDER_COLUMNS if c in df.columns]
 
 

@@ -214,6 +214,12 @@ def replace_batches(
     return [f"{root}/{name}" for name in added]
 
 
+def add_notes(spark: SparkSession, table: str, notes: dict[str, list[str]]) -> None:
+    """Keep ``notes`` with the table, whose batches stay as they are."""
+    before = current_version(spark, table)
+    _commit_version(spark, table, before._replace(number=before.number + 1, notes=before.notes | notes))
+
+
 def overwrite_table(df: DataFrame, table: str) -> str:
     """Replace the table's whole content with ``df`` as a single batch; returns its folder.
 
