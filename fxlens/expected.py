@@ -202,3 +202,50 @@ SELECT base, currency, count(*)::BIGINT AS n_rows, min(date) AS first_date, max(
        max(CASE WHEN NOT isnan(z_score) THEN abs(z_score) END) AS max_abs_z
 FROM m GROUP BY base, currency
 """
+
+USD_QUOTES_OF_LATEST = f"""
+WITH q AS (SELECT * FROM ({LATEST_LOADS}) l WHERE base <> 'USD' AND base <> currency),
+u AS (SELECT base, date, rate AS usd FROM q WHERE currency = 'USD' AND NOT isnan(rate) AND rate <> 0)
+SELECT date, base AS source_base, currency, rate / usd AS rate FROM q JOIN u USING (base, date)
+WHERE currency <> 'USD' AND NOT isnan(rate)
+UNION ALL
+SELECT date, base, base, 1 / usd FROM u
+"""
+
+HISTORY_IN_USD = f"""
+SELECT date, source_base, 'USD' AS base, currency, rate, round_even(1 / nullif(rate, 0) * 1e6, 0) / 1e6 AS inverse_rate
+FROM ({USD_QUOTES_OF_LATEST}) r
+"""
+
+MONTHS_OF_LATEST = f"""
+SELECT *, round((close_rate - p) / nullif(p, 0) * 100, 4) AS change_percent FROM (
+  SELECT *, lag(close_rate) OVER (PARTITION BY base, currency ORDER BY month) AS p FROM (
+    SELECT base, currency, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_days,
+           arg_min(rate, date) AS open_rate, arg_max(rate, date) AS close_rate,
+           min(rate) AS low_rate, max(rate) AS high_rate, avg(rate) AS avg_rate
+    FROM ({LATEST_LOADS}) l WHERE rate IS NOT NULL AND NOT isnan(rate)
+    GROUP BY base, currency, month))
+"""
+
+VALUES_OF_DAYS = f"""
+WITH loads AS (
+  SELECT base, currency, date, processed_at, max(rate) AS rate, row_number() OVER d AS k
+  FROM ({KEYED_HISTORY}) h GROUP BY base, currency, date, processed_at
+  WINDOW d AS (PARTITION BY base, currency, date ORDER BY processed_at NULLS FIRST)
+),
+runs AS (
+  SELECT a.*, (SELECT count(*) FROM loads b JOIN loads c
+               ON b.base = c.base AND b.currency = c.currency AND b.date = c.date AND c.k = b.k - 1
+               WHERE b.base = a.base AND b.currency = a.currency AND b.date = a.date AND b.k <= a.k
+                 AND b.rate IS DISTINCT FROM c.rate) + 1 AS version
+  FROM loads a
+),
+versions AS (
+  SELECT base, currency, date, version, arg_min(struct_pack(r := rate, t := processed_at), k) AS first, count(*) AS n_loads
+  FROM runs GROUP BY base, currency, date, version
+)
+SELECT v.base, v.currency, v.date, CAST(v.version AS INTEGER) AS version, v.first.r AS rate, v.first.t AS valid_from,
+       n.first.t AS valid_to, v.n_loads
+FROM versions v LEFT JOIN versions n
+  ON v.base = n.base AND v.currency = n.currency AND v.date = n.date AND n.version = v.version + 1
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fxlens.operators import clean as clean_ops
 from fxlens.operators import extract as extract_ops
 from fxlens.operators import history as history_ops
+from fxlens.operators import late as late_ops
 from fxlens.operators import reports
 from fxlens.operators.incremental import drop_context, with_row_context
 from fxlens.operators.metrics import add_metrics, project_metrics
@@ -100,6 +101,21 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_ops.late_rows(_history(spark, data_dir))
 
 
+def rate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value a series day has had, with the load times between which it was current."""
+    return history_ops.rate_versions(_history(spark, data_dir))
+
+
+def rebase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keep-latest history restated as units of each currency for one US dollar."""
+    return history_ops.rebase(history_ops.keep_latest(_history(spark, data_dir)))
+
+
+def rebuild_after_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series days whose metrics differ between a rebuild and a table refreshed after each day of loading."""
+    return late_ops.late_effects(read_rate_history(spark, data_dir))
+
+
 # -- reports -------------------------------------------------------------------
 
 def anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +172,11 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.series_summary(add_metrics(_history(spark, data_dir)))
 
 
+def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening, closing, extreme and mean rate per series and month of the keep-latest history."""
+    return reports.monthly_summary(history_ops.keep_latest(_history(spark, data_dir)))
+
+
 def list_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currencies of the metrics in order of first appearance.
 

@@ -12,6 +12,7 @@ with no shuffle. Target lists per base are small and joined by base.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,9 @@ from fxlens.functions.payloads import (
 #: Currencies the extract keeps by default.
 DEFAULT_TARGETS = ("USD", "JPY", "EUR", "GBP")
 
+#: Base that a fetch asks for where none is named.
+DEFAULT_BASE = "TWD"
+
 _P = "_fx_payload"
 
 
@@ -46,6 +50,11 @@ def _reason() -> Column:
     )
 
 
+def label_missing(snapshots: DataFrame, day: dt.date, base: str = DEFAULT_BASE) -> DataFrame:
+    """Snapshots whose NULL dates and bases are filled; what the payload says of them isn't looked at."""
+    return snapshots.withColumns({"date": F.coalesce("date", F.lit(day)), "base": F.coalesce("base", F.lit(base))})
+
+
 def parse_payload(snapshots: DataFrame) -> DataFrame:
     """Status and a map from code to rate for every snapshot, repeats kept.
 

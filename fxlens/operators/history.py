@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxlens.functions.numbers import inverse_rate
 from fxlens.operators.series import SERIES_KEYS
 
+#: Currency that histories are restated in.
+COMMON_BASE = "USD"
+
 
 def keep_latest(history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """One row per series and date: the latest load.
@@ -79,3 +83,43 @@ def late_rows(history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFram
         F.col("h.date").alias("date"), F.col("h.rate").alias("rate"),
         F.col("h.processed_at").alias("processed_at"), F.col("m.last_date").alias("last_date"),
     )
+
+
+def rebase(latest: DataFrame, common: str = COMMON_BASE) -> DataFrame:
+    """Rates restated as units of each currency for one ``common``, from the two quotes of the same base and day.
+
+    ``latest`` has one row per series and day. ``common``'s own row of a base and
+    day becomes the base's row. A day on which it has no usable rate gives no rows,
+    and nor do bases that quote themselves. Rates of different bases stay apart, as
+    ``source_base``.
+    """
+    usable = F.col("rate").isNotNull() & ~F.isnan("rate")
+    of_common = F.when((F.col("currency") == common) & (F.col("rate") != 0), F.col("rate"))
+    quotes = latest.filter(usable & (F.col("base") != common) & (F.col("base") != F.col("currency")))
+    priced = quotes.withColumn("_common", F.max(of_common).over(Window.partitionBy("base", "date"))).filter("_common IS NOT NULL")
+    itself = F.col("currency") == common
+    return priced.select(
+        "date", F.col("base").alias("source_base"), F.lit(common).alias("base"),
+        F.when(itself, F.col("base")).otherwise(F.col("currency")).alias("currency"),
+        (F.when(itself, F.lit(1.0)).otherwise(F.col("rate")) / F.col("_common")).alias("rate"),
+    ).withColumn("inverse_rate", inverse_rate(F.col("rate")))
+
+
+def rate_versions(history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Each value that a series day has had, and the load times from which and until which it was current.
+
+    The rows of one load time form a load, whose value is its greatest rate; rows
+    without a load time are the first one. Consecutive loads of the same value are
+    one version, which counts them as ``n_loads``.
+    """
+    day = [*keys, "date"]
+    loads = history.groupBy(*day, "processed_at").agg(F.max("rate").alias("rate"))
+    order = Window.partitionBy(*day).orderBy(F.col("processed_at").asc_nulls_first())
+    changed = ~F.col("rate").eqNullSafe(F.lag("rate").over(order)) | (F.row_number().over(order) == 1)
+    numbered = loads.withColumn("_new", changed.cast("int")).withColumn("version", F.sum("_new").over(order).cast("int"))
+    # NULL is the earliest load time, also among those of one version.
+    start = F.min(F.struct(F.col("processed_at").isNotNull(), "processed_at"))["processed_at"]
+    versions = numbered.groupBy(*day, "version").agg(
+        F.max("rate").alias("rate"), start.alias("valid_from"), F.count("*").alias("n_loads"))
+    until = F.lead("valid_from").over(Window.partitionBy(*day).orderBy("version"))
+    return versions.select(*day, "version", "rate", "valid_from", until.alias("valid_to"), "n_loads")

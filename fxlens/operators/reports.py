@@ -8,12 +8,14 @@ step and only where the report's order is part of its meaning.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlens.functions.dates import date_label, midnight
-from fxlens.functions.numbers import is_anomaly
+from fxlens.functions.numbers import change_percent, is_anomaly
+from fxlens.operators.series import SERIES_KEYS
 from fxlens.session import written
 
 #: Default anomaly threshold, in standard deviations.
@@ -112,3 +114,17 @@ def series_summary(scored: DataFrame, keys=("base", "currency"), threshold: floa
         F.count_if(is_anomaly(F.col("z_score"), threshold)).alias("n_anomalies"),
         F.max(F.when(~F.isnan("z_score"), F.abs("z_score"))).alias("max_abs_z"),
     )
+
+
+def monthly_summary(latest: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Opening, closing, extreme and mean rate of each series and calendar month, and the change of the closing rate.
+
+    ``latest`` has one row per series and day; rows without a number are left
+    out. The change is taken from the series' previous month that has rows.
+    """
+    rates = latest.filter(F.col("rate").isNotNull() & ~F.isnan("rate"))
+    months = rates.groupBy(*keys, F.trunc("date", "month").alias("month")).agg(
+        F.count("*").alias("n_days"), F.min_by("rate", "date").alias("open_rate"), F.max_by("rate", "date").alias("close_rate"),
+        F.min("rate").alias("low_rate"), F.max("rate").alias("high_rate"), F.avg("rate").alias("avg_rate"))
+    before = F.lag("close_rate").over(Window.partitionBy(*keys).orderBy("month"))
+    return months.withColumn("change_percent", change_percent(F.col("close_rate"), before))

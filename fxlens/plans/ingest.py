@@ -19,6 +19,7 @@ from fxlens.operators.extract import (
     extract_all_quotes,
     extract_listed,
     extract_targets,
+    label_missing,
     snapshot_quarantine,
 )
 from fxlens.schemas import RATE_HISTORY
@@ -77,19 +78,28 @@ def ingest_snapshots(
     target_lists: DataFrame | None = None,
     now: dt.datetime | None = None,
     batch_id: str | None = None,
+    series: DataFrame | None = None,
+    default_base: str | None = None,
 ) -> DataFrame:
     """Extract, clean, stamp and append snapshots; returns the appended rows.
 
-    Invalid snapshots go to ``quarantine_table`` when given. The history is
+    With ``series`` (``base``, ``currency``) only rows of these are appended.
+    With ``default_base`` a snapshot without a base gets that one, and one without
+    a date gets the run's day. Invalid snapshots go to ``quarantine_table`` when given. The history is
     never deduplicated: ingesting the same snapshots again appends them again
     with a new ``processed_at``.
     """
     require_input(snapshots, ["snapshot_id", "date", "base", "payload"])
     now = run_clock(now)
+    if default_base is not None:
+        snapshots = label_missing(snapshots, now.date(), default_base)
     if quarantine_table is not None:
         append_batch(snapshot_quarantine(snapshots), quarantine_table,
                      batch_id=f"{batch_id}-q" if batch_id else None)
-    rows = history_rows(extract(snapshots, targets, target_lists), now)
+    extracted = extract(snapshots, targets, target_lists)
+    if series is not None:
+        extracted = extracted.join(series.select("base", "currency").distinct(), ["base", "currency"], "left_semi")
+    rows = history_rows(extracted, now)
     batch = append_batch(rows, history_table, batch_id=batch_id)
     return read_batch(spark, batch, RATE_HISTORY)
 

@@ -25,6 +25,9 @@ CASES = [
     (jobs.analyze_full, sql.FULL_METRICS),
     (jobs.analyze_full_by_currency, sql.FULL_METRICS_BY_CURRENCY),
     (jobs.rebuild_analysis, sql.FULL_METRICS),
+    (jobs.rebase_history, sql.HISTORY_IN_USD),
+    (jobs.monthly_summary, sql.MONTHS_OF_LATEST),
+    (jobs.rate_versions, sql.VALUES_OF_DAYS),
     (jobs.list_currencies, sql.CURRENCY_FIRST_SEEN),
     (jobs.series_summary, sql.SERIES_SUMMARY),
     (jobs.trend_series, sql.USD_TREND),
