@@ -13,7 +13,7 @@ with no shuffle. Target lists per base are small and joined by base.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ def snapshot_quarantine(snapshots: DataFrame) -> DataFrame:
     return p.filter(F.col("reason").isNotNull()).select("snapshot_id", "date", "base", "fetched_at", "reason")
 
 
-def _entries(snapshots: DataFrame, strict: bool, keep=None) -> DataFrame:
+def _entries(snapshots: DataFrame, strict: bool, keep=None, carry: Sequence[str] = ()) -> DataFrame:
     """One row per distinct key of each valid snapshot: key and variant value.
 
     ``keep(key)`` selects codes inside each snapshot's map, before the map is
@@ -98,18 +98,18 @@ def _entries(snapshots: DataFrame, strict: bool, keep=None) -> DataFrame:
     if keep is not None:
         rates = F.map_filter(rates, lambda k, _v: keep(k))
     return p.select(
-        "snapshot_id", "date", "base", F.inline(last_wins_entries(rates))
+        "snapshot_id", "date", "base", *carry, F.inline(last_wins_entries(rates))
     ).withColumnRenamed("key", "currency")
 
 
-def _finish(entries: DataFrame, strict: bool) -> DataFrame:
+def _finish(entries: DataFrame, strict: bool, carry: Sequence[str] = ()) -> DataFrame:
     if strict:
         check = F.when(~is_unreadable_text(F.col("value")), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("unreadable rate for "), F.col("currency"), F.lit(" in snapshot "),
                                    F.col("snapshot_id").cast("string")))
         )
         entries = entries.filter(check)
-    return entries.select("snapshot_id", "date", "base", "currency", json_rate(F.col("value")).alias("rate"))
+    return entries.select("snapshot_id", "date", "base", "currency", json_rate(F.col("value")).alias("rate"), *carry)
 
 
 def extract_targets(snapshots: DataFrame, targets: Iterable[str] = DEFAULT_TARGETS, strict: bool = False) -> DataFrame:
@@ -123,10 +123,10 @@ def extract_targets(snapshots: DataFrame, targets: Iterable[str] = DEFAULT_TARGE
     return _finish(rows, strict)
 
 
-def extract_all_quotes(snapshots: DataFrame) -> DataFrame:
-    """Observations for every quoted code except the snapshot's own base."""
-    rows = _entries(snapshots, strict=False).filter(F.col("currency") != F.col("base"))
-    return _finish(rows, strict=False)
+def extract_all_quotes(snapshots: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Observations for every quoted code except the snapshot's own base, with the snapshot's columns ``carry``."""
+    rows = _entries(snapshots, strict=False, carry=carry).filter(F.col("currency") != F.col("base"))
+    return _finish(rows, strict=False, carry=carry)
 
 
 def extract_listed(snapshots: DataFrame, target_lists: DataFrame) -> DataFrame:

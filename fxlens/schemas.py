@@ -15,6 +15,13 @@ RATE_SNAPSHOTS = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+#: Landed payloads as deliveries bring them, possibly late and more than once.
+SNAPSHOT_DELIVERIES = T.StructType([
+    *RATE_SNAPSHOTS.fields[:4],
+    T.StructField("delivered_at", T.TimestampType()),
+    RATE_SNAPSHOTS["payload"],
+])
+
 #: Raw observation rows as extracts write them to CSV backups: all text.
 RAW_RATES = T.StructType([
     T.StructField("date", T.StringType()),
@@ -84,7 +91,19 @@ SNAPSHOT_QUARANTINE = T.StructType([
 #: Raw rows that cleaning drops, with the first reason that applies.
 RAW_QUARANTINE = T.StructType(RAW_RATES.fields + [T.StructField("reason", T.StringType())])
 
+#: Appended rows that a refresh doesn't analyse, with the delivery that brought them and the series' mark then.
+LATE_ROWS = T.StructType([
+    SNAPSHOT_DELIVERIES["delivered_at"], *CLEAN_RATES.fields[:4], T.StructField("last_date", T.DateType()),
+])
+
+#: Rejected snapshots, each once, with the first delivery that brought it.
+FIRST_REJECTIONS = T.StructType([*SNAPSHOT_QUARANTINE.fields, SNAPSHOT_DELIVERIES["delivered_at"]])
+
+#: The newest quote of each day, base and currency.
+LATEST_QUOTES = T.StructType([*CLEAN_RATES.fields, RATE_SNAPSHOTS["snapshot_id"], RATE_SNAPSHOTS["fetched_at"]])
+
 TABLES = {
+    "snapshot_deliveries": SNAPSHOT_DELIVERIES,
     "rate_snapshots": RATE_SNAPSHOTS,
     "raw_rates": RAW_RATES,
     "rate_history": RATE_HISTORY,

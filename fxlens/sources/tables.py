@@ -42,6 +42,10 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rate_snapshots")
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "snapshot_deliveries")
+
+
 def read_raw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_rates")
 

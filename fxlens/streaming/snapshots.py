@@ -33,6 +33,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxlens.functions.numbers import is_anomaly
 from fxlens.operators.extract import DEFAULT_TARGETS
@@ -47,7 +48,8 @@ from fxlens.sources.store import append_batch, list_batches, read_batches
 FILES_PER_BATCH = 64
 
 
-def snapshot_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def snapshot_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH,
+                    schema: T.StructType = RATE_SNAPSHOTS) -> DataFrame:
     """A stream of the Parquet snapshot files landed in ``landing``, oldest first.
 
     Files must appear whole: land them by renaming a finished file into the
@@ -55,7 +57,7 @@ def snapshot_stream(spark: SparkSession, landing: str, files_per_batch: int = FI
     not read, so a producer can stage files under such a name.
     """
     return (
-        spark.readStream.schema(RATE_SNAPSHOTS)
+        spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", str(files_per_batch))
         .option("latestFirst", "false")
         .parquet(landing)
@@ -79,6 +81,9 @@ class SnapshotBatches:
     notes); it assumes the stream is the only writer of ``history_table``.
     """
 
+    #: Schema of the landed files.
+    schema = RATE_SNAPSHOTS
+
     def __init__(
         self,
         history_table: str,
@@ -121,9 +126,9 @@ class SnapshotBatches:
         self._appended = ingest_snapshots(batch.sparkSession, batch, self.history_table, self.quarantine_table,
                                           targets=self.targets, batch_id=tag)
 
-    def refresh(self, spark: SparkSession, tag: str) -> None:
+    def refresh(self, spark: SparkSession, tag: str, marks: DataFrame | None = None) -> None:
         history = read_batches(spark, self.history_table, RATE_HISTORY)
-        marks = take_marks(spark, self.metrics_table, self.keys)
+        marks = marks or take_marks(spark, self.metrics_table, self.keys)
         if self.bounded and self._settled and self._appended is not None:
             touched, since = context_start(keyed_rows(self._appended, self.keys), marks, self.keys)
             if touched == 0:
@@ -158,7 +163,7 @@ def run_available(
     stops the query and is raised here as ``StreamFailed``.
     """
     query = (
-        snapshot_stream(spark, landing, files_per_batch)
+        snapshot_stream(spark, landing, files_per_batch, batches.schema)
         .writeStream.foreachBatch(batches)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
