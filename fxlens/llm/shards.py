@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxlens.llm.work import Scratch
 
@@ -73,7 +74,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     scratch = Scratch(spark, "document-shards")
     path = f"{scratch.root}/shards"
     write_shards(docs, path)
-    written = spark.read.parquet(path)
+    # An empty table leaves no files to take the columns from.
+    written = spark.read.schema(T.StructType([*docs.schema, T.StructField("slot", T.LongType()), T.StructField("shard", T.IntegerType())])).parquet(path)
     return written.select(
         "doc_id", row_size().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"), "slot", F.lit(None).cast("int").alias("grown_shard"))
