@@ -40,12 +40,22 @@ class DomainModel:
 
     def posteriors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of words, and a row of posteriors for each text; a text without words gets the priors."""
-        words = words_of(texts)
-        odds = self.odds[(words.code >> np.uint64(48)).astype(np.int64)]
-        sums = np.column_stack([np.bincount(words.text, weights=odds[:, k], minlength=len(texts)) for k in range(odds.shape[1])])
-        z = np.log(self.prior) + self.sharpness * sums / np.sqrt(np.maximum(words.counts, 1))[:, None]
-        p = np.exp(z - z.max(axis=1, keepdims=True))
-        return words.counts, p / p.sum(axis=1, keepdims=True)
+        counts, evidence = _evidence(self.odds, texts)
+        return counts, _posteriors(self.prior, self.sharpness, evidence)
+
+
+def _evidence(odds: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words, and a row of summed log-odds for each text, relative to the root of that number."""
+    words = words_of(texts)
+    slots = (words.code >> np.uint64(48)).astype(np.int64)
+    sums = np.column_stack([np.bincount(words.text, weights=odds[slots, k], minlength=len(texts)) for k in range(odds.shape[1])])
+    return words.counts, sums / np.sqrt(np.maximum(words.counts, 1))[:, None]
+
+
+def _posteriors(prior: np.ndarray, sharpness: float, evidence: np.ndarray) -> np.ndarray:
+    z = np.log(prior) + sharpness * evidence
+    p = np.exp(z - z.max(axis=1, keepdims=True))
+    return p / p.sum(axis=1, keepdims=True)
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, domains: tuple, text: str = "text", label: str = "lang", key: str = "doc_id") -> DomainModel:
@@ -57,8 +67,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: tuple, text: str =
     sample = labelled_sample(docs, labels, domains, FIT_ROWS, FIT_CHARS, text, label, key)
     counts = np.full((_SLOTS, len(domains)), 0.1)
     for k, d in enumerate(domains):
-        slots = (words_of(pa.array(sample[d][::2], pa.string())).code >> np.uint64(48)).astype(np.int64)
-        counts[:, k] += np.bincount(slots, minlength=_SLOTS)
+        for _, texts in pieces(pa.array(sample[d][::2], pa.string())):
+            counts[:, k] += np.bincount((words_of(texts).code >> np.uint64(48)).astype(np.int64), minlength=_SLOTS)
     share = np.log(counts / counts.sum(axis=0))
     odds = share - share.mean(axis=1, keepdims=True)
     odds[:, [not sample[d] for d in domains]] = 0
@@ -68,8 +78,10 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: tuple, text: str =
     if not rest:
         return DomainModel(odds, prior, 1.0)
 
+    evidence = np.concatenate([_evidence(odds, texts)[1] for _, texts in pieces(pa.array(rest, pa.string()))])
+
     def loss(sharpness: float) -> float:
-        _, p = DomainModel(odds, prior, sharpness).posteriors(pa.array(rest, pa.string()))
+        p = _posteriors(prior, sharpness, evidence)
         return -np.log(np.maximum(p[np.arange(len(rest)), truth], 1e-12)).mean()
 
     return DomainModel(odds, prior, min((0.05 * 1.6**k for k in range(12)), key=loss))
