@@ -12,15 +12,16 @@ only the series found in newer history batches.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxlens.operators.incremental import attach_last_date, drop_context, with_row_context
 from fxlens.operators.late import load_day
 from fxlens.operators.metrics import FRAME_ROWS, ROWS_PER_TASK, add_metrics
-from fxlens.operators.series import SERIES_KEYS, keyed_rows
+from fxlens.operators.series import COPY, SERIES_KEYS, keyed_rows
 from fxlens.plans.refresh import take_marks
 from fxlens.schemas import RATE_HISTORY, metrics_schema
 from fxlens.session import written
@@ -88,17 +89,25 @@ def _near_gaps(history: DataFrame, missing: DataFrame, keys: Sequence[str], n: i
     return scored.withColumn("_day", F.max("changed").over(whole_days)).filter("_day").select(*columns, "changed")
 
 
-def replace_days(spark: SparkSession, fixed: DataFrame, metrics_table: str, keys: Sequence[str], before: Version,
-                 notes: dict[str, list[str]]) -> None:
-    """Put ``fixed`` in the place of all metric rows of its series days, rewriting only the batches that hold some."""
+def _batches_of(rows: DataFrame, table: str) -> list[str]:
+    """The table's batches that hold some of ``rows``, which name theirs in ``_batch``."""
+    touched = {r[0] for r in rows.select("_batch").distinct().collect()}
+    return [b for b in list_batches(rows.sparkSession, table) if batch_name(b) in touched]
+
+
+def _own_batch() -> Column:
+    """The batch that a row was read from."""
+    return F.regexp_extract(F.input_file_name(), f"({BATCH}=[^/]*)/[^/]*$", 1).alias("_batch")
+
+
+def replace_days(spark: SparkSession, fixed: DataFrame, days: DataFrame, metrics_table: str, keys: Sequence[str], before: Version,
+                 notes: dict[str, list[str]] | None = None) -> None:
+    """Put ``fixed`` in the place of all metric rows of the series days ``days``, rewriting only the batches that hold some."""
     schema = metrics_schema(keys)
     day = [*keys, "date"]
-    days = fixed.select(*day).distinct()
-    first, last = fixed.agg(F.min("date"), F.max("date")).first()
-    folder = F.regexp_extract(F.input_file_name(), f"({BATCH}=[^/]*)/[^/]*$", 1).alias("_batch")
-    held = read_batches(spark, metrics_table, schema).select(*day, folder).filter(F.col("date").between(F.lit(first), F.lit(last)))
-    touched = {r[0] for r in held.join(days, day, "left_semi").select("_batch").distinct().collect()}
-    gone = [b for b in list_batches(spark, metrics_table) if batch_name(b) in touched]
+    first, last = days.agg(F.min("date"), F.max("date")).first()
+    held = read_batches(spark, metrics_table, schema).select(*day, _own_batch()).filter(F.col("date").between(F.lit(first), F.lit(last)))
+    gone = _batches_of(held.join(days, day, "left_semi"), metrics_table)
     rest = read_batch(spark, gone, schema).join(days, day, "left_anti")
     replace_batches(_by_year(rest.unionByName(fixed.select(*schema.names))), metrics_table, gone, unit=_YEAR, notes=notes, before=before)
 
@@ -147,6 +156,49 @@ def repair_metrics(
         return spark.createDataFrame([], schema)
     fixed = written(_near_gaps(history, missing, keys, n, daily, rows_per_task), "repaired-days")
     seen = load_state(spark, metrics_table, keys)[2]
-    replace_days(spark, fixed, metrics_table, keys, before, notes)
+    replace_days(spark, fixed, fixed.select(*keys, "date").distinct(), metrics_table, keys, before, notes)
     save_marks(spark, metrics_table, keys, seen, marks=marks)
     return fixed.filter("changed").drop("changed")
+
+
+def undo_loads(
+    spark: SparkSession,
+    history_table: str,
+    metrics_table: str,
+    first: dt.date,
+    last: dt.date,
+    keys: Sequence[str] = SERIES_KEYS,
+    n: int = FRAME_ROWS,
+    rows_per_task: int | None = ROWS_PER_TASK,
+) -> DataFrame:
+    """Take the loads of the days ``first`` to ``last`` back out of both tables; returns the metric rows that got new values.
+
+    These are the remaining rows whose frame held a removed one. The metrics table
+    must hold what a full run over the history gives. It is corrected first: a job
+    that stops before the history is replaced can simply run again. Rows without a
+    load time are never taken out, and a second run finds nothing to do.
+    """
+    keys = list(keys)
+    day = [*keys, "date"]
+    before, history_before = current_version(spark, metrics_table), current_version(spark, history_table)
+    faulty = F.coalesce(F.to_date("processed_at").between(F.lit(first), F.lit(last)), F.lit(False))
+    stored = read_batches(spark, history_table, RATE_HISTORY)
+    removed = written(stored.select("*", _own_batch()).filter(faulty), "removed-rows")
+    if removed.isEmpty():
+        return spark.createDataFrame([], metrics_schema(keys))
+    lost = keyed_rows(removed, keys)
+    starts = lost.groupBy(*keys).agg(F.date_sub(F.min("date"), 1).alias("_before"))
+    rows = with_row_context(keyed_rows(stored, keys).join(starts, keys), F.col("_before"), keys, n).drop("_before")
+    # Exact copies keep their order when the frames are formed anew.
+    rows = written(rows.withColumns({COPY: F.monotonically_increasing_id(), "_faulty": faulty}), "rows-near-removed")
+    framed = add_metrics(rows, keys, n, rows_per_task, over_frame={"changed": F.max("_faulty")}, carry=["_faulty"])
+    left = framed.filter("NOT _faulty").select(*rows.columns, "changed")
+    scored = drop_context(add_metrics(left, keys, n, rows_per_task))
+    whole_days = Window.partitionBy(*day)
+    scored = scored.withColumn("_day", F.max("changed").over(whole_days)).join(lost.select(*day, F.lit(True).alias("_lost")).distinct(), day, "left")
+    fixed = written(scored.filter(F.col("_day") | F.col("_lost")).select(*metrics_schema(keys).names, "changed"), "corrected-days")
+    replace_days(spark, fixed, fixed.select(*day).union(lost.select(*day)).distinct(), metrics_table, keys, before)
+    save_marks(spark, metrics_table, keys)
+    gone = _batches_of(removed, history_table)
+    replace_batches(read_batch(spark, gone, RATE_HISTORY).filter(~faulty), history_table, gone, before=history_before)
+    return fixed.filter("changed").drop("changed")

@@ -133,3 +133,26 @@ def test_late_effects_count_what_the_tables_disagree_on(spark, rows, rows_per_ta
     alone = got.join(missing.where("count = 1 AND n = 1").select(day), day).select(*day, "n_changed", "full_avg", "table_avg", "full_vol", "table_vol")
     assert other.count() > 0
     assert_same_rows(rows_of_spark(alone), rows_of_spark(expected))
+
+
+@pytest.mark.parametrize("rows_per_task", [None, 5])
+def test_undone_loads_leave_what_a_full_run_gives(spark, rows, rows_per_task):
+    history, metrics = new_work_dir(spark, "history"), new_work_dir(spark, "metrics")
+    rows = [*rows, (FIRST, "CHF", "USD", 1.0, None, dt.datetime(2026, 1, 3, 5)), (FIRST, "CHF", None, 1.0, None, dt.datetime(2026, 1, 3, 5))]
+    for load in by_load_day(rows):
+        append_batch(spark.createDataFrame(load, RATE_HISTORY), history)
+    repair.write_by_year(full_metrics(spark.createDataFrame(rows, RATE_HISTORY)), metrics)
+    days = dt.date(2026, 1, 3), dt.date(2026, 1, 4)
+    faulty = lambda r: r[5] is not None and days[0] <= r[5].date() <= days[1]
+    order = lambda r: (r[0], r[5] or dt.datetime.min, r[3] is not None, r[3] != r[3], r[3] or 0)
+    expected = []
+    for series in sorted({r[1:3] for r in rows if r[2]}):
+        own = sorted((r for r in rows if r[1:3] == series), key=order)
+        expected += [(*series, r[0], r[3]) for k, r in enumerate(own) if not faulty(r) and any(map(faulty, own[max(0, k - 6) : k]))]
+    got = repair.undo_loads(spark, history, metrics, *days, rows_per_task=rows_per_task)
+    assert_same_rows(rows_of_spark(got.select("base", "currency", "date", "rate")), [tuple("nan" if v != v else v for v in r) for r in expected])
+    left = spark.createDataFrame([r for r in rows if not faulty(r)], RATE_HISTORY)
+    assert_same_rows(rows_of_spark(read_batches(spark, history, RATE_HISTORY)), rows_of_spark(left))
+    assert_same_rows(rows_of_spark(read_batches(spark, metrics, METRICS)), rows_of_spark(full_metrics(left)))
+    assert repair.undo_loads(spark, history, metrics, *days).isEmpty()
+    assert refresh_table(spark, history, metrics) == []
