@@ -249,3 +249,15 @@ SELECT v.base, v.currency, v.date, CAST(v.version AS INTEGER) AS version, v.firs
 FROM versions v LEFT JOIN versions n
   ON v.base = n.base AND v.currency = n.currency AND v.date = n.date AND n.version = v.version + 1
 """
+
+CO_MOVEMENTS = f"""
+WITH usable AS (SELECT * FROM ({LATEST_LOADS}) l WHERE rate > 0 AND isfinite(rate)),
+changes AS (
+  SELECT n.base, n.currency, n.date, n.rate / o.rate - 1 AS change
+  FROM usable n JOIN usable o ON n.base = o.base AND n.currency = o.currency AND o.date = n.date - 1
+)
+SELECT a.base, a.currency AS currency_a, b.currency AS currency_b, count(*) AS n_days,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM changes a JOIN changes b ON a.base = b.base AND a.date = b.date AND a.currency < b.currency
+GROUP BY a.base, a.currency, b.currency HAVING count(*) > 1
+"""

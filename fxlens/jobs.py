@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fxlens.operators import clean as clean_ops
 from fxlens.operators import extract as extract_ops
 from fxlens.operators import history as history_ops
+from fxlens.operators import holdings
 from fxlens.operators import late as late_ops
 from fxlens.operators import reports
 from fxlens.operators.incremental import drop_context, with_row_context
@@ -177,6 +178,11 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_summary(history_ops.keep_latest(_history(spark, data_dir)))
 
 
+def currency_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each two currencies of a base move together from day to day."""
+    return holdings.correlations(history_ops.keep_latest(_history(spark, data_dir)))
+
+
 def list_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currencies of the metrics in order of first appearance.
 

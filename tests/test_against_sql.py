@@ -28,6 +28,7 @@ CASES = [
     (jobs.rebase_history, sql.HISTORY_IN_USD),
     (jobs.monthly_summary, sql.MONTHS_OF_LATEST),
     (jobs.rate_versions, sql.VALUES_OF_DAYS),
+    (jobs.currency_correlations, sql.CO_MOVEMENTS),
     (jobs.list_currencies, sql.CURRENCY_FIRST_SEEN),
     (jobs.series_summary, sql.SERIES_SUMMARY),
     (jobs.trend_series, sql.USD_TREND),
