@@ -9,9 +9,9 @@ from all that follows it, so its probabilities sum to one exactly. A history cou
 once more than it was seen, so that one whose followers are all too frequent for a
 discount still leaves something to other words.
 
-Texts are kept as blocks of word numbers. Counts are summed in tables partitioned by
-word, pair or triple, and each block gets back only the counts it asks for, so no task and
-no driver ever holds the model.
+Texts are kept as blocks of word numbers. Each block sends its different pairs, then its
+triples, as packed columns to the tasks that count them, partitioned by history, and gets
+back only the counts it asked for, so no task and no driver ever holds the model.
 """
 
 from __future__ import annotations
@@ -34,7 +34,14 @@ ADDED = 0.1
 #: Text bytes of a block.
 BLOCK_BYTES = 4_000_000
 
-_END, _START = np.uint64(1), np.uint64(2)
+#: Training tokens whose pairs or triples one task counts at a time, about.
+PART_TOKENS = 2_000_000
+#: What follows a history seen this often is counted in several parts.
+TOGETHER = 100_000
+
+_END = np.uint64(1)
+#: Stand in for the number of a word that training lacks, of the start of a text, and of no word.
+_UNKNOWN, _FIRST, _NONE = -1, -2, -3
 
 
 def discounts(counts_of_counts: dict[int, int], upto: int = DISCOUNTED) -> np.ndarray:
@@ -68,17 +75,12 @@ class Unigrams:
         discounted = count * self.factor[np.minimum(count, DISCOUNTED + 1)] * self.scale / max(self.total, 1)
         return np.where(count > 0, discounted, self.unknown)
 
-    def column(self, count: Column) -> Column:
-        """The same for a known word's count in a DataFrame."""
-        factor = F.element_at(F.array(*map(F.lit, self.factor.tolist())), F.least(count, F.lit(DISCOUNTED + 1)).cast("int") + 1)
-        return count * factor * self.scale / max(self.total, 1)
-
 
-def _encoded(docs: DataFrame, key: str, text: str, trained: Column) -> DataFrame:
+def _encoded(docs: DataFrame, key: str, text: str, trained: Column, block_bytes: int) -> DataFrame:
     """Blocks of texts: ids, lengths, word numbers, and the block's words with their training counts."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, piece in pieces(batch.column(1), BLOCK_BYTES):
+            for row, piece in pieces(batch.column(1), block_bytes):
                 words = words_of(piece)
                 ends = np.cumsum(words.counts)
                 codes, tokens = np.unique(np.insert(words.code | np.uint64(4), ends, _END), return_inverse=True)
@@ -98,18 +100,18 @@ class _Grams:
     """The different pairs and triples of a block, and which of them ends at each position (-1 for none).
 
     ``counts`` are those of the block's words in training, and last that of the start of a text.
-    Only what has a word that training lacks is left out, as it can't have been seen.
+    A pair needs a first word that training has; a triple consists of two pairs.
     """
 
     def __init__(self, tokens: np.ndarray, sizes: np.ndarray, counts: np.ndarray):
         starts, size = np.cumsum(sizes) - sizes, len(counts)
-        self.history = np.concatenate([[0], tokens[:-1]]).astype(np.int64)
-        self.history[starts] = size - 1
-        pairs, self.pair = self._numbered((counts[tokens] > 0) & (counts[self.history] > 0), self.history * size + tokens)
+        history = np.concatenate([[0], tokens[:-1]]).astype(np.int64)
+        history[starts] = size - 1
+        pairs, self.pair = self._numbered(counts[history] > 0, history * size + tokens)
         self.first, self.second = np.divmod(pairs, size)
-        self.before = np.concatenate([[-1], self.pair[:-1]])
-        self.before[starts] = -1
-        triples, self.triple = self._numbered((self.pair >= 0) & (self.before >= 0), self.before * len(pairs) + self.pair)
+        before = np.concatenate([[-1], self.pair[:-1]])
+        before[starts] = -1
+        triples, self.triple = self._numbered((self.pair >= 0) & (before >= 0), before * len(pairs) + self.pair)
         self.longer, self.lower = np.divmod(triples, max(1, len(pairs)))
 
     @staticmethod
@@ -120,111 +122,196 @@ class _Grams:
         return different, out
 
 
-def _dense(found: pa.Scalar, size: int, field: str = "c", kind=np.int64) -> np.ndarray:
-    out = np.zeros(size, kind)
-    if found.is_valid:
-        out[found.values.field("at").to_numpy()] = found.values.field(field).to_numpy()
-    return out
+def _packed(*columns: np.ndarray) -> bytes:
+    """Equally long columns of 64-bit numbers, compressed byte by byte, as most of their upper bytes are alike."""
+    return zstandard.compress(b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns), 3)
+
+
+def _unpacked(data: pa.Scalar, columns: int, kind=np.int64) -> list[np.ndarray]:
+    planes = np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8).reshape(columns, 8, -1)
+    return [np.ascontiguousarray(p.T).view(kind).ravel() for p in planes]
 
 
-def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
-    return {r["c"]: r["n"] for r in counts.where(F.col("c").between(1, DISCOUNTED + 1)).groupBy("c").agg(F.count("*").alias("n")).collect()}
+class _Level:
+    """A block's pairs or triples, as questions to the tasks that count them, and the answers.
 
+    A question names the gram (two words of history, or one and ``_NONE``, and the last word),
+    its training count in the block, and the counts from which the last word's share without
+    the first word of the history follows. Questions go to a part by history, so that one task
+    sees all that follows it; what follows a very frequent history is split by its last word.
+    """
 
-def backoff_scores(docs: DataFrame, trained: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    def __init__(self, gram: tuple[np.ndarray, ...], which: np.ndarray, seen: np.ndarray, under: np.ndarray, below: np.ndarray, parts: int, together: int):
+        self.which, self.seen = which, seen
+        self.count, self.sums = np.zeros(len(seen), np.int64), np.zeros((len(seen), _SUMS))
+        a, b, last = gram
+        split = (seen // together + 1).astype(np.uint64)
+        own = mix(mix(a.view(np.uint64)) + b.view(np.uint64)) + mix(last.view(np.uint64)) % split
+        part = (mix(own) % np.uint64(parts)).astype(np.int64)
+        asked = np.flatnonzero(seen > 0)
+        self.order = asked[np.lexsort((last[asked], b[asked], a[asked], part[asked]))]
+        self.parts, self.starts = np.unique(part[self.order], return_index=True)
+        self.columns = a, b, last, seen, under, below
+
+    def questions(self, train: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        n = np.bincount(self.which[train & (self.which >= 0)], minlength=len(self.seen)).astype(np.int64)
+        for part, at in zip(self.parts.tolist(), np.split(self.order, self.starts[1:])):
+            yield part, _packed(*(c[at] for c in (*self.columns, n)))
+
+    def hear(self, answers: pa.Scalar, late: pa.Scalar) -> None:
+        first = dict(zip(self.parts.tolist(), np.split(self.order, self.starts[1:])))
+        for part, counts, sums in zip(*(answers.values.field(k) for k in ("part", "counts", "sums"))) if answers.is_valid else ():
+            at = first[part.as_py()]
+            self.count[at], = _unpacked(counts, 1)
+            if sums.is_valid:
+                self.sums[at[self.count[at] == 0]] = np.stack(_unpacked(sums, _SUMS, np.float64), axis=1)
+        for part, at, sums in zip(*(late.values.field(k) for k in ("part", "at", "sums"))) if late.is_valid else ():
+            self.sums[first[part.as_py()][at.as_py()]] = sums.values.to_numpy()
+
+    def share(self, factor: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Each gram's probability, given that of its last word after the shorter history."""
+        kept = self.sums[:, :-1] @ factor[1:]
+        left_over = (1 - kept / (self.seen + 1)) / (1 - self.sums[:, -1])
+        return np.where(self.count > 0, self.count * factor[np.minimum(self.count, DISCOUNTED + 1)] / (self.seen + 1), left_over * lower)
+
+
+def _counted(lower_share, together: int):
+    """Sum up the questions of one part, and answer each block in the order in which it asked.
+
+    A gram that training lacks is answered with the sums of its history: the occurrences of
+    what follows it once, twice and so on, and how probable all that is without the
+    history's first word. Sums of a split history are partial, so they are given out as
+    rows of their own, as are the questions that wait for them.
+    """
+    def count(table: pa.Table) -> pa.Table:
+        rows = [_unpacked(row, 7) for row in table["asked"].combine_chunks()]
+        a, b, last, seen, under, below, n = (np.concatenate(c) for c in zip(*rows))
+        ends = np.cumsum([len(row[0]) for row in rows])
+        del rows
+        order = np.lexsort((last, b, a))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(a[order]) != 0) | (np.diff(b[order]) != 0)
+        history = np.cumsum(new) - 1
+        opening = order[new]
+        new[1:] |= np.diff(last[order]) != 0
+        gram = np.cumsum(new) - 1
+        counts = np.bincount(gram, weights=n[order]).astype(np.int64)
+        there = counts > 0
+        one, of = order[new][there], history[new][there]
+        kind = np.minimum(counts[there], DISCOUNTED + 1)
+        sums = np.bincount(of * _SUMS + kind - 1, weights=counts[there], minlength=len(opening) * _SUMS).reshape(-1, _SUMS)
+        sums[:, -1] = np.bincount(of, weights=lower_share(under[one], below[one]), minlength=len(opening))
+
+        back, whose = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        back[order], whose[order] = counts[gram], history
+        split = seen[opening] >= together
+        out = [{"types": np.bincount(counts[counts <= DISCOUNTED + 1], minlength=DISCOUNTED + 2).tolist()}]
+        out += [{"a": int(a[opening[h]]), "b": int(b[opening[h]]), "sums": sums[h].tolist()} for h in np.flatnonzero(split)]
+        for block, part, start, end in zip(table["block"].to_pylist(), table["part"].to_pylist(), [0, *ends], ends):
+            lacking = np.flatnonzero(back[start:end] == 0)
+            of = whose[start:end][lacking]
+            told = np.where(split[of][:, None], 0, sums[of])
+            out.append({"block": block, "part": part, "counts": _packed(back[start:end]), "told": _packed(*told.T) if len(of) else None})
+            out += [{"block": block, "part": part, "at": int(at), "a": int(a[start + at]), "b": int(b[start + at])} for at in lacking[split[of]]]
+        return pa.Table.from_pylist(out, _ANSWER)
+    return count
+
+
+_SUMS = DISCOUNTED + 2
+_ANSWER = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("counts", pa.binary()), ("told", pa.binary()), ("at", pa.int32()),
+                     ("a", pa.int64()), ("b", pa.int64()), ("sums", pa.list_(pa.float64())), ("types", pa.list_(pa.int64()))])
+_ANSWER_COLUMNS = "block bigint, part int, counts binary, told binary, at int, a bigint, b bigint, sums array<double>, types array<bigint>"
+
+
+def backoff_scores(docs: DataFrame, trained: Column, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES,
+                   part_tokens: int = PART_TOKENS, together: int = TOGETHER) -> DataFrame:
     """The log10 probability of every text, under a model of the texts for which ``trained`` is true.
 
     Returns ``key``, ``n_tokens`` (words and one end), ``n_known`` (seen in training),
     ``train_tokens``, ``base_score`` (add-0.1 word frequencies) and ``score``. Words are
     split at white space and lower-cased from A to Z. A null or empty text is one end.
-    Without any training text every token is the unknown word.
+    Without any training text every token is the unknown word. The last three parameters
+    bound what a task holds and don't change the scores.
     """
     scratch = Scratch(docs.sparkSession, "backoff")
-    blocks = scratch.keep(_encoded(docs, key, text, trained).withColumn("block", F.monotonically_increasing_id()))
-    asked = blocks.select("block", F.posexplode(F.arrays_zip("codes", "counts")).alias("at", "w")).select("block", "at", "w.codes", "w.counts")
-    words = scratch.keep(asked.groupBy("codes").agg(F.sum("counts").alias("c")).where("c > 0"))
+    texts = scratch.keep(_encoded(docs, key, text, trained, block_bytes).withColumn("block", F.monotonically_increasing_id()))
+    asked = texts.select("block", F.posexplode(F.arrays_zip("codes", "counts")).alias("at", "w")).select("block", "at", "w.codes", "w.counts")
+    # Words are numbered, as numbers pack better than codes.
+    words = scratch.keep(asked.groupBy("codes").agg(F.sum("counts").alias("c")).where("c > 0").withColumn("number", F.monotonically_increasing_id()))
     total, types = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    single = Unigrams(total, types, _counts_of_counts(words))
-    starts = blocks.agg(F.sum(F.size(F.filter("trained", lambda x: x)))).first()[0] or 0
-
-    told = asked.join(words, "codes").groupBy("block").agg(F.collect_list(F.struct("at", "c")).alias("words"))
-    blocks = scratch.keep(blocks.drop("counts").join(told, "block", "left"))
-
-    def grams(triples: bool):
-        """Rows of the blocks' different pairs or triples, with how often training has them in the block."""
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block, sizes, trains, tokens, codes, found in zip(*(batch.column(k) for k in range(6))):
-                    tokens, sizes = np.frombuffer(zstandard.decompress(tokens.as_buffer()), "<i4"), sizes.values.to_numpy()
-                    codes = np.append(codes.values.to_numpy().view(np.uint64), _START)
-                    counts = np.append(_dense(found, len(codes) - 1), starts)
-                    g = _Grams(tokens, sizes, counts)
-                    own = pair = mix(codes[g.first] * np.uint64(3) + codes[g.second])
-                    which, more = g.pair, {"history": codes[g.first].view(np.int64), "ch": counts[g.first], "cw": counts[g.second]}
-                    if triples:
-                        own = mix(pair[g.longer] * np.uint64(5) + pair[g.lower])
-                        which, more = g.triple, {"history": pair[g.longer].view(np.int64), "lower": pair[g.lower].view(np.int64)}
-                    train = np.repeat(trains.values.to_numpy(zero_copy_only=False), sizes) & (which >= 0)
-                    yield pa.RecordBatch.from_pydict({
-                        "block": np.full(len(own), block.as_py()), "at": np.arange(len(own), dtype=np.int32), "gram": own.view(np.int64),
-                        "n": np.bincount(which[train], minlength=len(own)).astype(np.int64), **more})
-        return count
-
-    def discounted(count: str, factor: np.ndarray) -> Column:
-        return F.col(count) * F.element_at(F.array(*map(F.lit, factor.tolist())), F.least(count, F.lit(DISCOUNTED + 1)).cast("int") + 1)
-
-    def told_grams(asked: DataFrame, seen: DataFrame, name: str, *columns: str) -> DataFrame:
-        found = asked.select("block", "at", "gram").join(seen.select("gram", *columns), "gram")
-        return found.groupBy("block").agg(F.collect_list(F.struct("at", *columns)).alias(name))
-
-    asking = blocks.select("block", "sizes", "trained", "tokens", "codes", "words")
-    pairs = asking.mapInArrow(grams(False), "block bigint, at int, gram bigint, n bigint, history bigint, ch bigint, cw bigint")
-    triples = asking.mapInArrow(grams(True), "block bigint, at int, gram bigint, n bigint, history bigint, lower bigint")
-    seen = scratch.keep(pairs.where("n > 0").groupBy("gram").agg(F.sum("n").alias("c"), *(F.max(c).alias(c) for c in ("history", "ch", "cw"))))
-    seen_triples = scratch.keep(triples.where("n > 0").groupBy("gram").agg(F.sum("n").alias("c"), *(F.max(c).alias(c) for c in ("history", "lower"))))
-    factor, triple_factor = discounts(_counts_of_counts(seen)), discounts(_counts_of_counts(seen_triples))
-
-    # What a history's followers leave over, spread over the words they don't name.
-    left_over = (1 - F.col("kept") / (F.col("ch") + 1)) / (1 - F.col("named"))
-    weights = seen.groupBy("history").agg(F.sum(discounted("c", factor)).alias("kept"), F.sum(single.column(F.col("cw"))).alias("named"), F.max("ch").alias("ch")).select(
-        F.col("history").alias("codes"), left_over.alias("weight"))
-    lower = seen.select(F.col("gram").alias("lower"), (discounted("c", factor) / (F.col("ch") + 1)).alias("share"))
-    after_pairs = seen_triples.join(lower, "lower").groupBy("history").agg(F.sum(discounted("c", triple_factor)).alias("kept"), F.sum("share").alias("named"))
-    seen = seen.select("gram", "c").join(after_pairs.withColumnRenamed("history", "gram"), "gram", "left").withColumn("ch", F.col("c")).select(
-        "gram", "c", F.coalesce(left_over, F.lit(1.0)).alias("weight"))
-
-    leading = F.transform("words", lambda w: F.struct(w["at"].alias("at"), F.get("codes", w["at"]).alias("codes")))
-    start = F.array(F.struct(F.size("codes").alias("at"), F.lit(int(_START)).cast("long").alias("codes")))
-    histories = blocks.select("block", F.explode(F.concat(F.coalesce(leading, F.array_except(start, start)), start)).alias("h")).select("block", "h.*")
-    weighed = histories.join(weights, "codes").groupBy("block").agg(F.collect_list(F.struct("at", "weight")).alias("weights"))
-    blocks = (blocks.join(told_grams(pairs, seen, "pairs", "c", "weight"), "block", "left")
-              .join(told_grams(triples, seen_triples, "triples", "c"), "block", "left").join(weighed, "block", "left"))
+    few = {r["c"]: r["n"] for r in words.where(F.col("c") <= DISCOUNTED + 1).groupBy("c").agg(F.count("*").alias("n")).collect()}
+    single = Unigrams(total, types, few)
+    starts = texts.agg(F.sum(F.size(F.filter("trained", lambda x: x)))).first()[0] or 0
+    parts = total // part_tokens + 1
+
+    told = asked.join(words, "codes").groupBy("block").agg(F.collect_list(F.struct("at", "c", "number")).alias("words"))
+    blocks = scratch.keep(texts.withColumn("types", F.size("codes")).drop("codes", "counts").join(told, "block", "left"))
+    scratch.drop(texts, words)
+    factors: list[np.ndarray] = []
+
+    def levels(row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray, _Grams, list[_Level]]:
+        """A block's words and grams: the pairs and, once those are counted, the triples."""
+        tokens = np.frombuffer(zstandard.decompress(row["tokens"].as_buffer()), "<i4")
+        counts, number = np.zeros(row["types"].as_py() + 1, np.int64), np.full(row["types"].as_py() + 1, _UNKNOWN)
+        counts[-1], number[-1] = starts, _FIRST
+        if row["words"].is_valid:
+            at, c, numbers = (row["words"].values.field(k).to_numpy() for k in ("at", "c", "number"))
+            counts[at], number[at] = c, numbers
+        g = _Grams(tokens, row["sizes"].values.to_numpy(), counts)
+        none = np.full(len(g.first), _NONE)
+        found = [_Level((none, number[g.first], number[g.second]), g.pair, counts[g.first], counts[g.second], none, parts, together)]
+        if "answers0" in row:
+            found[0].hear(row["answers0"], row["late0"])
+            pair = found[0].count
+            found.append(_Level((number[g.first[g.longer]], number[g.second[g.longer]], number[g.second[g.lower]]), g.triple,
+                                pair[g.longer], pair[g.lower], counts[g.first[g.lower]], parts, together))
+        if "answers1" in row:
+            found[1].hear(row["answers1"], row["late1"])
+        return tokens, counts, g, found
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+        for batch in batches:
+            for values in zip(*batch.columns):
+                yield dict(zip(batch.schema.names, values))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows(batches):
+            level = levels(row)[3][-1]
+            train = np.repeat(row["trained"].values.to_numpy(zero_copy_only=False), row["sizes"].values.to_numpy())
+            for part, packed in level.questions(train):
+                yield pa.RecordBatch.from_pydict({"block": [row["block"].as_py()], "part": pa.array([part], pa.int32()), "asked": [packed]})
+
+    def of_words(under: np.ndarray, below: np.ndarray) -> np.ndarray:
+        return single.share(under)
+
+    def of_pairs(under: np.ndarray, below: np.ndarray) -> np.ndarray:
+        return under * factors[0][np.minimum(under, DISCOUNTED + 1)] / (below + 1)
+
+    for k, lower_share in enumerate((of_words, of_pairs)):
+        answers = scratch.keep(blocks.mapInArrow(ask, "block bigint, part int, asked binary").groupBy("part").applyInArrow(_counted(lower_share, together), _ANSWER_COLUMNS))
+        kinds = answers.where("types IS NOT NULL").select(F.posexplode("types").alias("c", "n")).groupBy("c").agg(F.sum("n").alias("n"))
+        factors.append(discounts({r["c"]: r["n"] for r in kinds.collect()}))
+        whole = answers.where("sums IS NOT NULL").groupBy("a", "b").agg(F.array(*(F.sum(F.get("sums", F.lit(i))) for i in range(_SUMS))).alias("sums"))
+        late = answers.where("at IS NOT NULL").drop("sums").join(whole, ["a", "b"]).groupBy("block").agg(F.collect_list(F.struct("part", "at", "sums")).alias(f"late{k}"))
+        direct = answers.where("counts IS NOT NULL").groupBy("block").agg(F.collect_list(F.struct("part", "counts", F.col("told").alias("sums"))).alias(f"answers{k}"))
+        blocks = blocks.join(direct, "block", "left").join(late, "block", "left")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, sizes, tokens, codes, found, pairs, triples, weights in zip(*(batch.column(k) for k in range(8))):
-                tokens, sizes = np.frombuffer(zstandard.decompress(tokens.as_buffer()), "<i4"), sizes.values.to_numpy()
-                counts = np.append(_dense(found, len(codes.values)), starts)
-                g = _Grams(tokens, sizes, counts)
-                weight = _dense(weights, len(counts), "weight", float)
-                weight[weight == 0] = 1  # a history without pairs leaves everything to the words themselves
-                # The last entry of each is that of positions without a pair or triple.
-                c, c3 = _dense(pairs, len(g.first) + 1), _dense(triples, len(g.longer) + 1)
-                pair_weight = _dense(pairs, len(c), "weight", float)
-                pair_weight[c == 0] = 1
-                share = single.share(counts[tokens]) * weight[g.history]
-                n = c[g.pair]
-                share = np.where(n > 0, n * factor[np.minimum(n, DISCOUNTED + 1)] / (counts[g.history] + 1), share)
-                n = c3[g.triple]
-                share = np.where(n > 0, n * triple_factor[np.minimum(n, DISCOUNTED + 1)] / (c[g.before] + 1), share * pair_weight[g.before])
-                base = np.log10((counts[tokens] + ADDED) / (total + ADDED * (types + 1)))
-                doc = np.repeat(np.arange(len(sizes)), sizes)
-                sums = [np.bincount(doc, weights=x, minlength=len(sizes)) for x in (counts[tokens] > 0, base, np.log10(share))]
-                yield pa.RecordBatch.from_arrays([ids.values, pa.array(sizes), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
-                                                 ["id", "n_tokens", "n_known", "base_score", "score"])
-
-    scored = blocks.select("ids", "sizes", "tokens", "codes", "words", "pairs", "triples", "weights").mapInArrow(
-        score, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+        for row in rows(batches):
+            tokens, counts, g, (pairs, triples) = levels(row)
+            sizes, alone = row["sizes"].values.to_numpy(), single.share(counts)
+            pair = pairs.share(factors[0], alone[g.second])
+            triple = triples.share(factors[1], pair[g.lower])
+            share = alone[tokens]
+            for which, better in ((g.pair, pair), (g.triple, triple)):
+                share[which >= 0] = better[which[which >= 0]]
+            base = np.log10((counts[tokens] + ADDED) / (total + ADDED * (types + 1)))
+            doc = np.repeat(np.arange(len(sizes)), sizes)
+            sums = [np.bincount(doc, weights=x, minlength=len(sizes)) for x in (counts[tokens] > 0, base, np.log10(share))]
+            yield pa.RecordBatch.from_arrays([row["ids"].values, pa.array(sizes), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
+                                             ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = blocks.mapInArrow(score, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("id").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 

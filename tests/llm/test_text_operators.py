@@ -63,8 +63,10 @@ def components(ids, linked):
     return root
 
 
-def test_backoff_scores_sum_the_models_probabilities(docs, no_docs, texts):
-    got = {r[0]: r for r in backoff.backoff_scores(docs, F.col("doc_id") % 5 != 0).collect()}
+@pytest.mark.parametrize("limits", [{}, {"block_bytes": 3000, "part_tokens": 500, "together": 20}], ids=["whole", "split"])
+def test_backoff_scores_sum_the_models_probabilities(docs, no_docs, texts, limits):
+    """Also with many blocks and parts, in which what follows frequent words is split."""
+    got = {r[0]: r for r in backoff.backoff_scores(docs, F.col("doc_id") % 5 != 0, **limits).collect()}
     lines = {k: [*words(t), "<end>"] for k, t in texts.items()}
     train = [k for k in texts if k % 5]
     count = Counter(w for k in train for w in lines[k])
