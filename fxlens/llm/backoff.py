@@ -233,7 +233,7 @@ def backoff_scores(docs: DataFrame, trained: Column, key: str = "doc_id", text:
     Without any training text every token is the unknown word. The last three parameters
     bound what a task holds and don't change the scores.
     """
-    scratch = Scratch(docs.sparkSession, "backoff")
+    scratch = Scratch(docs.sparkSession, "backoff", free_shuffles=True)
     texts = scratch.keep(_encoded(docs, key, text, trained, block_bytes).withColumn("block", F.monotonically_increasing_id()))
     asked = texts.select("block", F.posexplode(F.arrays_zip("codes", "counts")).alias("at", "w")).select("block", "at", "w.codes", "w.counts")
     # Words are numbered, as numbers pack better than codes.
