@@ -34,6 +34,8 @@ ADDED = 0.1
 #: Text bytes of a block.
 BLOCK_BYTES = 4_000_000
 
+#: Blocks whose words one task could count.
+BLOCKS_TOGETHER = 20
 #: Training tokens whose pairs or triples one task counts at a time, about.
 PART_TOKENS = 2_000_000
 #: What follows a history seen this often is counted in several parts.
@@ -132,6 +134,40 @@ def _unpacked(data: pa.Scalar, columns: int, kind=np.int64) -> list[np.ndarray]:
     return [np.ascontiguousarray(p.T).view(kind).ravel() for p in planes]
 
 
+def _word_questions(parts: int):
+    """Ask for a block's words, which are in order of their codes, as each part has a range of codes."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, codes, counts in zip(*batch.columns):
+                codes, counts = codes.values.to_numpy(), counts.values.to_numpy()
+                part, first = np.unique((codes.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_index=True)
+                asked = [_packed(*c) for c in zip(np.split(codes, first[1:]), np.split(counts, first[1:]))]
+                yield pa.RecordBatch.from_pydict({"block": [block.as_py()] * len(part), "part": part.astype(np.int32), "asked": asked})
+    return ask
+
+
+def _numbered_words(parts: int):
+    """Tell each block how often its words occur in training, and their numbers, which are small for frequent words."""
+    def count(table: pa.Table) -> pa.Table:
+        rows = [_unpacked(row, 2) for row in table["asked"].combine_chunks()]
+        codes, which = np.unique(np.concatenate([row[0] for row in rows]), return_inverse=True)
+        counts = np.bincount(which, weights=np.concatenate([row[1] for row in rows])).astype(np.int64)
+        number = np.empty(len(codes), np.int64)
+        number[np.argsort(-counts, kind="stable")] = np.arange(len(codes)) * parts + table["part"][0].as_py()
+        number[counts == 0] = _UNKNOWN
+        told = [_packed(counts[w], number[w]) for w in np.split(which, np.cumsum([len(row[0]) for row in rows])[:-1])]
+        few = np.bincount(counts[counts <= DISCOUNTED + 1], minlength=DISCOUNTED + 2).tolist()
+        few += [int((counts > 0).sum()), int(counts.sum())]
+        return pa.table({"block": [*table["block"].to_pylist(), None], "part": pa.array([*table["part"].to_pylist(), None], pa.int32()),
+                         "told": [*told, None], "types": pa.array([None] * len(told) + [few], pa.list_(pa.int64()))})
+    return count
+
+
+def _summed(told: DataFrame, size: int) -> list[int]:
+    """The parts' statistics, of which each has one row, added up."""
+    return [n or 0 for n in told.where("types IS NOT NULL").agg(*(F.sum(F.get("types", F.lit(i))) for i in range(size))).first()]
+
+
 class _Level:
     """A block's pairs or triples, as questions to the tasks that count them, and the answers.
 
@@ -235,28 +271,24 @@ def backoff_scores(docs: DataFrame, trained: Column, key: str = "doc_id", text:
     """
     scratch = Scratch(docs.sparkSession, "backoff", free_shuffles=True)
     texts = scratch.keep(_encoded(docs, key, text, trained, block_bytes).withColumn("block", F.monotonically_increasing_id()))
-    asked = texts.select("block", F.posexplode(F.arrays_zip("codes", "counts")).alias("at", "w")).select("block", "at", "w.codes", "w.counts")
-    # Words are numbered, as numbers pack better than codes.
-    words = scratch.keep(asked.groupBy("codes").agg(F.sum("counts").alias("c")).where("c > 0").withColumn("number", F.monotonically_increasing_id()))
-    total, types = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    few = {r["c"]: r["n"] for r in words.where(F.col("c") <= DISCOUNTED + 1).groupBy("c").agg(F.count("*").alias("n")).collect()}
-    single = Unigrams(total, types, few)
+    word_parts = texts.count() // BLOCKS_TOGETHER + 1
+    words = scratch.keep(texts.select("block", "codes", "counts").mapInArrow(_word_questions(word_parts), "block bigint, part int, asked binary")
+                         .groupBy("part").applyInArrow(_numbered_words(word_parts), "block bigint, part int, told binary, types array<bigint>"))
+    *few, types, total = _summed(words, DISCOUNTED + 4)
+    single = Unigrams(total, types, {r: n for r, n in enumerate(few) if r and n})
     starts = texts.agg(F.sum(F.size(F.filter("trained", lambda x: x)))).first()[0] or 0
     parts = total // part_tokens + 1
 
-    told = asked.join(words, "codes").groupBy("block").agg(F.collect_list(F.struct("at", "c", "number")).alias("words"))
-    blocks = scratch.keep(texts.withColumn("types", F.size("codes")).drop("codes", "counts").join(told, "block", "left"))
+    told = words.where("told IS NOT NULL").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "told"))).alias("words"))
+    blocks = scratch.keep(texts.drop("codes", "counts").join(told, "block"))
     scratch.drop(texts, words)
     factors: list[np.ndarray] = []
 
     def levels(row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray, _Grams, list[_Level]]:
         """A block's words and grams: the pairs and, once those are counted, the triples."""
         tokens = np.frombuffer(zstandard.decompress(row["tokens"].as_buffer()), "<i4")
-        counts, number = np.zeros(row["types"].as_py() + 1, np.int64), np.full(row["types"].as_py() + 1, _UNKNOWN)
-        counts[-1], number[-1] = starts, _FIRST
-        if row["words"].is_valid:
-            at, c, numbers = (row["words"].values.field(k).to_numpy() for k in ("at", "c", "number"))
-            counts[at], number[at] = c, numbers
+        known = [_unpacked(told, 2) for told in row["words"].values.field("told")]
+        counts, number = (np.concatenate(c) for c in zip(*known, ([starts], [_FIRST])))
         g = _Grams(tokens, row["sizes"].values.to_numpy(), counts)
         none = np.full(len(g.first), _NONE)
         found = [_Level((none, number[g.first], number[g.second]), g.pair, counts[g.first], counts[g.second], none, parts, together)]
@@ -289,8 +321,7 @@ def backoff_scores(docs: DataFrame, trained: Column, key: str = "doc_id", text:
 
     for k, lower_share in enumerate((of_words, of_pairs)):
         answers = scratch.keep(blocks.mapInArrow(ask, "block bigint, part int, asked binary").groupBy("part").applyInArrow(_counted(lower_share, together), _ANSWER_COLUMNS))
-        kinds = answers.where("types IS NOT NULL").select(F.posexplode("types").alias("c", "n")).groupBy("c").agg(F.sum("n").alias("n"))
-        factors.append(discounts({r["c"]: r["n"] for r in kinds.collect()}))
+        factors.append(discounts(dict(enumerate(_summed(answers, DISCOUNTED + 2)))))
         whole = answers.where("sums IS NOT NULL").groupBy("a", "b").agg(F.array(*(F.sum(F.get("sums", F.lit(i))) for i in range(_SUMS))).alias("sums"))
         late = answers.where("at IS NOT NULL").drop("sums").join(whole, ["a", "b"]).groupBy("block").agg(F.collect_list(F.struct("part", "at", "sums")).alias(f"late{k}"))
         direct = answers.where("counts IS NOT NULL").groupBy("block").agg(F.collect_list(F.struct("part", "counts", F.col("told").alias("sums"))).alias(f"answers{k}"))
