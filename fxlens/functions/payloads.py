@@ -85,11 +85,13 @@ def _collapse_repeats(entries: Column) -> Column:
         lambda e, i: F.struct(e["key"].alias("key"), i.alias("pos"), e["value"].alias("value")),
     )
     ordered = F.array_sort(tagged, lambda a, b: _compare_key_pos(a, b))
-    kept = F.filter(
-        ordered,
-        lambda e, i: F.coalesce(F.try_element_at(ordered, i + 2)["key"] != e["key"], F.lit(True)),
+    # Each entry meets its successor in one pass; naming ``ordered`` inside a lambda would sort it anew for every entry.
+    marked = F.zip_with(
+        ordered, F.slice(ordered, 2, F.size(ordered)),
+        lambda e, after: F.struct(e["key"].alias("key"), e["value"].alias("value"),
+                                  F.coalesce(after["key"] != e["key"], F.lit(True)).alias("last")),
     )
-    return F.transform(kept, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+    return F.transform(F.filter(marked, lambda e: e["last"]), lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
 
 
 def _compare_key_pos(a: Column, b: Column) -> Column:

@@ -19,8 +19,9 @@ from fxlens.operators.extract import DEFAULT_TARGETS, extract_all_quotes, snapsh
 from fxlens.operators.incremental import attach_last_date
 from fxlens.plans.refresh import take_marks
 from fxlens.schemas import FIRST_REJECTIONS, LATE_ROWS, LATEST_QUOTES, SNAPSHOT_DELIVERIES, SNAPSHOT_QUARANTINE
+from fxlens.session import written
 from fxlens.sources.store import append_batch, current_version, list_batches, read_batch, read_batches, replace_batches
-from fxlens.streaming.snapshots import SnapshotBatches, batch_tag
+from fxlens.streaming.snapshots import SnapshotBatches, batch_tag, spread
 
 _MONTH = "_fx_month"
 
@@ -56,7 +57,7 @@ class DeliveryBatches(SnapshotBatches):
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         times = sorted(r[0] for r in batch.select("delivered_at").distinct().collect() if r[0] is not None)
         for k, time in enumerate(times):
-            delivery = batch.filter(F.col("delivered_at") == F.lit(time))
+            delivery = spread(batch.filter(F.col("delivered_at") == F.lit(time)))
             tag = f"{batch_tag(epoch_id)}-{k:04d}"
             if self.rejections_table is not None:
                 add_first_rejections(delivery, time, self.rejections_table, tag)
@@ -89,6 +90,13 @@ def add_first_rejections(delivery: DataFrame, time: dt.datetime, table: str, tag
     append_batch(fresh.join(known, same, "left_anti").withColumn("delivered_at", F.lit(time)), table, batch_id=tag)
 
 
+def _newest(quotes: DataFrame) -> DataFrame:
+    """The quote that counts for each day, base and currency."""
+    newest = F.max(F.struct("fetched_at", "snapshot_id", "rate", "inverse_rate")).alias("q")
+    return (quotes.groupBy("date", "base", "currency").agg(newest)
+            .select("date", "base", "currency", "q.rate", "q.inverse_rate", "q.snapshot_id", "q.fetched_at"))
+
+
 def update_latest_quotes(delivery: DataFrame, table: str) -> None:
     """Bring the table of newest quotes up to date with a delivery; one batch holds one month of days.
 
@@ -97,14 +105,13 @@ def update_latest_quotes(delivery: DataFrame, table: str) -> None:
     quotes are written anew. Doing it twice changes nothing.
     """
     spark = delivery.sparkSession
-    new = with_inverse(usable_rate(extract_all_quotes(delivery, carry=["fetched_at"])))
+    # Written once, as the payloads would be parsed again for each use.
+    new = written(_newest(with_inverse(usable_rate(extract_all_quotes(delivery, carry=["fetched_at"])))), "delivered-quotes")
     month = F.year("date") * 100 + F.month("date")
     before = current_version(spark, table)
     months = {f"-{r[0]}" for r in new.select(month).distinct().collect()}
     old = [b for b in list_batches(spark, table) if b[b.rindex("-"):] in months]
-    newest = F.max(F.struct("fetched_at", "snapshot_id", "rate", "inverse_rate")).alias("q")
-    merged = (read_batch(spark, old, LATEST_QUOTES).unionByName(new).groupBy("date", "base", "currency").agg(newest)
-              .select("date", "base", "currency", "q.rate", "q.inverse_rate", "q.snapshot_id", "q.fetched_at"))
+    merged = _newest(read_batch(spark, old, LATEST_QUOTES).unionByName(new))
     if months:
         replace_batches(merged.withColumn(_MONTH, month).hint("rebalance", F.col(_MONTH)), table, old, unit=_MONTH, before=before)
 

@@ -47,6 +47,9 @@ from fxlens.sources.store import append_batch, list_batches, read_batches
 #: Files a micro-batch takes at most, so a backlog is split into bounded batches.
 FILES_PER_BATCH = 64
 
+#: Snapshots for which a further task is worth its start.
+SNAPSHOTS_PER_TASK = 250
+
 
 def snapshot_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH,
                     schema: T.StructType = RATE_SNAPSHOTS) -> DataFrame:
@@ -69,6 +72,15 @@ def batch_tag(epoch_id: int) -> str:
     return f"e{epoch_id:012d}"
 
 
+def spread(batch: DataFrame, per_task: int = SNAPSHOTS_PER_TASK) -> DataFrame:
+    """The rows of a micro-batch over as many tasks as their parsing is worth.
+
+    A landed file is often a single row group, which one task would read and parse alone.
+    """
+    tasks = min(batch.count() // per_task + 1, batch.sparkSession.sparkContext.defaultParallelism)
+    return batch.repartition(tasks) if tasks > batch.rdd.getNumPartitions() else batch
+
+
 class SnapshotBatches:
     """The ``foreachBatch`` function of the snapshot stream.
 
@@ -112,7 +124,7 @@ class SnapshotBatches:
         spark = batch.sparkSession
         tag = batch_tag(epoch_id)
         try:
-            self.ingest(batch, tag)
+            self.ingest(spread(batch), tag)
             if self.metrics_table is None:
                 return
             self.refresh(spark, tag)
