@@ -156,3 +156,10 @@ def test_undone_loads_leave_what_a_full_run_gives(spark, rows, rows_per_task):
     assert_same_rows(rows_of_spark(read_batches(spark, metrics, METRICS)), rows_of_spark(full_metrics(left)))
     assert repair.undo_loads(spark, history, metrics, *days).isEmpty()
     assert refresh_table(spark, history, metrics) == []
+
+
+def test_few_rows_of_a_load_day_are_carried_to_later_ones(spark):
+    loads = [(FIRST + dt.timedelta(days=k), "TWD", "USD", 1.0 + k, None, dt.datetime(2026, 1, 1 + k // 40)) for k in range(120)]
+    history = spark.createDataFrame(loads, RATE_HISTORY).withColumn(late._DAY, late.load_day())
+    known = late._known_before(history, ["base", "currency"], 7).groupBy(late._DAY).agg(F.sort_array(F.collect_list("rate"))).collect()
+    assert {r[0].day: r[1] for r in known} == {2: [float(k) for k in range(35, 41)], 3: [float(k) for k in range(75, 81)]}
