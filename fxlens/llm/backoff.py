@@ -11,7 +11,8 @@ discount still leaves something to other words.
 
 Texts are kept as blocks of word numbers. Each block sends its different pairs, then its
 triples, as packed columns to the tasks that count them, partitioned by history, and gets
-back only the counts it asked for, so no task and no driver ever holds the model.
+back only the counts it asked for, so no task and no driver ever holds the model. A history
+that occurs in one block alone, as most rare ones do, is counted there and not sent.
 """
 
 from __future__ import annotations
@@ -147,7 +148,10 @@ def _word_questions(parts: int):
 
 
 def _numbered_words(parts: int):
-    """Tell each block how often its words occur in training, and their numbers, which are small for frequent words."""
+    """Tell each block how often its words occur in training, and their numbers, which are small for frequent words.
+
+    A count is doubled, and one more for a word that no other block has.
+    """
     def count(table: pa.Table) -> pa.Table:
         rows = [_unpacked(row, 2) for row in table["asked"].combine_chunks()]
         codes, which = np.unique(np.concatenate([row[0] for row in rows]), return_inverse=True)
@@ -155,7 +159,8 @@ def _numbered_words(parts: int):
         number = np.empty(len(codes), np.int64)
         number[np.argsort(-counts, kind="stable")] = np.arange(len(codes)) * parts + table["part"][0].as_py()
         number[counts == 0] = _UNKNOWN
-        told = [_packed(counts[w], number[w]) for w in np.split(which, np.cumsum([len(row[0]) for row in rows])[:-1])]
+        told = counts * 2 + (np.bincount(which) == 1)
+        told = [_packed(told[w], number[w]) for w in np.split(which, np.cumsum([len(row[0]) for row in rows])[:-1])]
         few = np.bincount(counts[counts <= DISCOUNTED + 1], minlength=DISCOUNTED + 2).tolist()
         few += [int((counts > 0).sum()), int(counts.sum())]
         return pa.table({"block": [*table["block"].to_pylist(), None], "part": pa.array([*table["part"].to_pylist(), None], pa.int32()),
@@ -175,30 +180,45 @@ class _Level:
     its training count in the block, and the counts from which the last word's share without
     the first word of the history follows. Questions go to a part by history, so that one task
     sees all that follows it; what follows a very frequent history is split by its last word.
+    Nothing is asked about a history that no other block has (``own``).
+    Answers also tell which grams occur in no other block (``alone``).
     """
 
-    def __init__(self, gram: tuple[np.ndarray, ...], which: np.ndarray, seen: np.ndarray, under: np.ndarray, below: np.ndarray, parts: int, together: int):
+    def __init__(self, gram: tuple[np.ndarray, ...], history: np.ndarray, own: np.ndarray, which: np.ndarray, train: np.ndarray,
+                 seen: np.ndarray, under: np.ndarray, below: np.ndarray, lower_share, parts: int, together: int):
         self.which, self.seen = which, seen
-        self.count, self.sums = np.zeros(len(seen), np.int64), np.zeros((len(seen), _SUMS))
+        n = np.bincount(which[train & (which >= 0)], minlength=len(seen)).astype(np.int64)
+        here = (seen > 0) & own[history]
+        self.alone = here.copy()
+        self.count, self.sums = np.where(here, n, 0), np.zeros((len(seen), _SUMS))
+        few = self.count[self.count <= DISCOUNTED + 1]
+        self.types = np.bincount(few, minlength=DISCOUNTED + 2)
+        lacking = np.flatnonzero(here & (n == 0))
+        histories, of = np.unique(history[lacking], return_inverse=True)
+        there = np.flatnonzero(here & (n > 0) & np.isin(history, histories))
+        self.sums[lacking] = _history_sums(np.searchsorted(histories, history[there]), n[there], lower_share(under[there], below[there]), len(histories))[of]
         a, b, last = gram
         split = (seen // together + 1).astype(np.uint64)
         own = mix(mix(a.view(np.uint64)) + b.view(np.uint64)) + mix(last.view(np.uint64)) % split
         part = (mix(own) % np.uint64(parts)).astype(np.int64)
-        asked = np.flatnonzero(seen > 0)
+        asked = np.flatnonzero((seen > 0) & ~here)
         self.order = asked[np.lexsort((last[asked], b[asked], a[asked], part[asked]))]
-        self.parts, self.starts = np.unique(part[self.order], return_index=True)
-        self.columns = a, b, last, seen, under, below
+        # A block without questions sends an empty one, with which its own counts of counts travel.
+        self.parts, self.starts = np.unique(part[self.order], return_index=True) if len(asked) else (np.zeros(1, np.int64), np.zeros(1, np.int64))
+        self.columns = a, b, last, seen, under, below, n
 
-    def questions(self, train: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        n = np.bincount(self.which[train & (self.which >= 0)], minlength=len(self.seen)).astype(np.int64)
+    def questions(self) -> Iterator[tuple[int, bytes, list[int] | None]]:
+        types = self.types.tolist()
         for part, at in zip(self.parts.tolist(), np.split(self.order, self.starts[1:])):
-            yield part, _packed(*(c[at] for c in (*self.columns, n)))
+            yield part, _packed(*(c[at] for c in self.columns)), types
+            types = None
 
     def hear(self, answers: pa.Scalar, late: pa.Scalar) -> None:
         first = dict(zip(self.parts.tolist(), np.split(self.order, self.starts[1:])))
         for part, counts, sums in zip(*(answers.values.field(k) for k in ("part", "counts", "sums"))) if answers.is_valid else ():
             at = first[part.as_py()]
-            self.count[at], = _unpacked(counts, 1)
+            told, = _unpacked(counts, 1)
+            self.count[at], self.alone[at] = told >> 1, told & 1
             if sums.is_valid:
                 self.sums[at[self.count[at] == 0]] = np.stack(_unpacked(sums, _SUMS, np.float64), axis=1)
         for part, at, sums in zip(*(late.values.field(k) for k in ("part", "at", "sums"))) if late.is_valid else ():
@@ -211,12 +231,19 @@ class _Level:
         return np.where(self.count > 0, self.count * factor[np.minimum(self.count, DISCOUNTED + 1)] / (self.seen + 1), left_over * lower)
 
 
+def _history_sums(of: np.ndarray, counts: np.ndarray, lower: np.ndarray, size: int) -> np.ndarray:
+    """For each history, the occurrences of what follows it once, twice and so on, and how probable all that is without its first word."""
+    kind = np.minimum(counts, DISCOUNTED + 1)
+    sums = np.bincount(of * _SUMS + kind - 1, weights=counts, minlength=size * _SUMS).reshape(-1, _SUMS)
+    sums[:, -1] = np.bincount(of, weights=lower, minlength=size)
+    return sums
+
+
 def _counted(lower_share, together: int):
     """Sum up the questions of one part, and answer each block in the order in which it asked.
 
-    A gram that training lacks is answered with the sums of its history: the occurrences of
-    what follows it once, twice and so on, and how probable all that is without the
-    history's first word. Sums of a split history are partial, so they are given out as
+    A gram that training lacks is answered with the sums of its history (see
+    ``_history_sums``). Counts are told as those of words. The sums of a split history are partial, so they are given out as
     rows of their own, as are the questions that wait for them.
     """
     def count(table: pa.Table) -> pa.Table:
@@ -234,20 +261,21 @@ def _counted(lower_share, together: int):
         counts = np.bincount(gram, weights=n[order]).astype(np.int64)
         there = counts > 0
         one, of = order[new][there], history[new][there]
-        kind = np.minimum(counts[there], DISCOUNTED + 1)
-        sums = np.bincount(of * _SUMS + kind - 1, weights=counts[there], minlength=len(opening) * _SUMS).reshape(-1, _SUMS)
-        sums[:, -1] = np.bincount(of, weights=lower_share(under[one], below[one]), minlength=len(opening))
+        sums = _history_sums(of, counts[there], lower_share(under[one], below[one]), len(opening))
+        del under, below, n, new, there, one, of
 
-        back, whose = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        back, whose, told_counts = (np.empty(len(order), np.int64) for _ in range(3))
         back[order], whose[order] = counts[gram], history
+        told_counts[order] = (counts * 2 + (np.bincount(gram) == 1))[gram]
         split = seen[opening] >= together
         out = [{"types": np.bincount(counts[counts <= DISCOUNTED + 1], minlength=DISCOUNTED + 2).tolist()}]
+        out += [{"types": types} for types in table["types"].to_pylist() if types]
         out += [{"a": int(a[opening[h]]), "b": int(b[opening[h]]), "sums": sums[h].tolist()} for h in np.flatnonzero(split)]
         for block, part, start, end in zip(table["block"].to_pylist(), table["part"].to_pylist(), [0, *ends], ends):
             lacking = np.flatnonzero(back[start:end] == 0)
             of = whose[start:end][lacking]
             told = np.where(split[of][:, None], 0, sums[of])
-            out.append({"block": block, "part": part, "counts": _packed(back[start:end]), "told": _packed(*told.T) if len(of) else None})
+            out.append({"block": block, "part": part, "counts": _packed(told_counts[start:end]), "told": _packed(*told.T) if len(of) else None})
             out += [{"block": block, "part": part, "at": int(at), "a": int(a[start + at]), "b": int(b[start + at])} for at in lacking[split[of]]]
         return pa.Table.from_pylist(out, _ANSWER)
     return count
@@ -287,16 +315,19 @@ def backoff_scores(docs: DataFrame, trained: Column, key: str = "doc_id", text:
     def levels(row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray, _Grams, list[_Level]]:
         """A block's words and grams: the pairs and, once those are counted, the triples."""
         tokens = np.frombuffer(zstandard.decompress(row["tokens"].as_buffer()), "<i4")
+        train = np.repeat(row["trained"].values.to_numpy(zero_copy_only=False), row["sizes"].values.to_numpy())
         known = [_unpacked(told, 2) for told in row["words"].values.field("told")]
-        counts, number = (np.concatenate(c) for c in zip(*known, ([starts], [_FIRST])))
+        counts, number = (np.concatenate(c) for c in zip(*known, ([starts * 2], [_FIRST])))
+        counts, own = counts >> 1, (counts & 1).astype(bool)
         g = _Grams(tokens, row["sizes"].values.to_numpy(), counts)
         none = np.full(len(g.first), _NONE)
-        found = [_Level((none, number[g.first], number[g.second]), g.pair, counts[g.first], counts[g.second], none, parts, together)]
+        found = [_Level((none, number[g.first], number[g.second]), g.first, own, g.pair, train, counts[g.first], counts[g.second], none,
+                        of_words, parts, together)]
         if "answers0" in row:
             found[0].hear(row["answers0"], row["late0"])
             pair = found[0].count
-            found.append(_Level((number[g.first[g.longer]], number[g.second[g.longer]], number[g.second[g.lower]]), g.triple,
-                                pair[g.longer], pair[g.lower], counts[g.first[g.lower]], parts, together))
+            found.append(_Level((number[g.first[g.longer]], number[g.second[g.longer]], number[g.second[g.lower]]), g.longer, found[0].alone, g.triple, train,
+                                pair[g.longer], pair[g.lower], counts[g.first[g.lower]], of_pairs, parts, together))
         if "answers1" in row:
             found[1].hear(row["answers1"], row["late1"])
         return tokens, counts, g, found
@@ -308,10 +339,9 @@ def backoff_scores(docs: DataFrame, trained: Column, key: str = "doc_id", text:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows(batches):
-            level = levels(row)[3][-1]
-            train = np.repeat(row["trained"].values.to_numpy(zero_copy_only=False), row["sizes"].values.to_numpy())
-            for part, packed in level.questions(train):
-                yield pa.RecordBatch.from_pydict({"block": [row["block"].as_py()], "part": pa.array([part], pa.int32()), "asked": [packed]})
+            for part, packed, types in levels(row)[3][-1].questions():
+                yield pa.RecordBatch.from_pydict({"block": [row["block"].as_py()], "part": pa.array([part], pa.int32()), "asked": [packed],
+                                                  "types": pa.array([types], pa.list_(pa.int64()))})
 
     def of_words(under: np.ndarray, below: np.ndarray) -> np.ndarray:
         return single.share(under)
@@ -320,7 +350,7 @@ def backoff_scores(docs: DataFrame, trained: Column, key: str = "doc_id", text:
         return under * factors[0][np.minimum(under, DISCOUNTED + 1)] / (below + 1)
 
     for k, lower_share in enumerate((of_words, of_pairs)):
-        answers = scratch.keep(blocks.mapInArrow(ask, "block bigint, part int, asked binary").groupBy("part").applyInArrow(_counted(lower_share, together), _ANSWER_COLUMNS))
+        answers = scratch.keep(blocks.mapInArrow(ask, "block bigint, part int, asked binary, types array<bigint>").groupBy("part").applyInArrow(_counted(lower_share, together), _ANSWER_COLUMNS))
         factors.append(discounts(dict(enumerate(_summed(answers, DISCOUNTED + 2)))))
         whole = answers.where("sums IS NOT NULL").groupBy("a", "b").agg(F.array(*(F.sum(F.get("sums", F.lit(i))) for i in range(_SUMS))).alias("sums"))
         late = answers.where("at IS NOT NULL").drop("sums").join(whole, ["a", "b"]).groupBy("block").agg(F.collect_list(F.struct("part", "at", "sums")).alias(f"late{k}"))

@@ -13,6 +13,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,19 @@ def test_backoff_scores_sum_the_models_probabilities(docs, no_docs, texts, limit
     assert backoff.backoff_scores(no_docs, F.lit(True)).count() == 0
 
 
+def test_histories_of_one_block_are_counted_without_sending_them():
+    tokens, sizes = np.array([1, 2, 0, 1, 3, 0, 1, 4, 0]), np.array([3, 3, 3])
+    train = np.repeat([True, True, False], 3)
+    counts = np.append(np.bincount(tokens[train], minlength=5), 2)
+    g = backoff._Grams(tokens, sizes, counts)
+    grams = np.full(len(g.first), backoff._NONE), g.first, g.second
+    for own, sent in ((np.ones(6, bool), 0), (np.zeros(6, bool), len(g.first))):
+        level = backoff._Level(grams, g.first, own, g.pair, train, counts[g.first], counts[g.second], grams[0], lambda under, below: under / 10, 1, 100)
+        (_, packed, types), = level.questions()
+        assert len(backoff._unpacked(pa.scalar(packed), 7)[0]) == sent
+        assert types[1:3] == ([4, 1] if sent == 0 else [0, 0])
+
+
 def test_vectors_link_as_in_a_full_comparison(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(300, 16))
