@@ -22,7 +22,7 @@ from fxlens.operators.incremental import attach_last_date, drop_context, with_ro
 from fxlens.operators.late import load_day
 from fxlens.operators.metrics import FRAME_ROWS, ROWS_PER_TASK, add_metrics
 from fxlens.operators.series import COPY, SERIES_KEYS, keyed_rows
-from fxlens.plans.refresh import take_marks
+from fxlens.plans.refresh import table_marks
 from fxlens.schemas import RATE_HISTORY, metrics_schema
 from fxlens.session import written
 from fxlens.sources.marks import batch_name, load_state, save_marks
@@ -66,9 +66,11 @@ def _with_present(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> Da
 def gaps(history: DataFrame, metrics: DataFrame, marks: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Series, dates and rates with fewer metric rows (``present``) than history rows, up to each series' mark."""
     same = [*keys, "date", "rate"]
-    held = metrics.groupBy(*same).agg(F.count("*").alias("present"))
-    due = attach_last_date(history, marks, keys).filter(F.col("date") <= F.col("last_date")).groupBy(*same).agg(F.count("*").alias("due"))
-    return _with_present(due, held, keys).fillna(0, ["present"]).filter(F.col("due") > F.col("present")).drop("due")
+    due = attach_last_date(history, marks, keys).filter(F.col("date") <= F.col("last_date"))
+    # Both are counted in one grouping, so that each row is exchanged once.
+    both = due.select(*same, F.lit(1).alias("due")).unionByName(metrics.select(*same, F.lit(0).alias("due")))
+    counts = both.groupBy(*same).agg(F.sum("due").alias("due"), F.sum(1 - F.col("due")).alias("present"))
+    return counts.filter(F.col("due") > F.col("present")).drop("due")
 
 
 def _with_gaps(rows: DataFrame, missing: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -139,7 +141,8 @@ def repair_metrics(
     fresh = [b for b in batches if batch_name(b) not in (covered or set())]
     if not fresh:
         return spark.createDataFrame([], schema)
-    marks = take_marks(spark, metrics_table, keys)
+    # Read back from files their size is known, so that few marks are broadcast and the history isn't exchanged for them.
+    marks = written(table_marks(spark, metrics_table, keys), "marks")
     history = keyed_rows(read_batches(spark, history_table, RATE_HISTORY), keys)
     metrics = read_batches(spark, metrics_table, schema)
     recent, known = history, metrics
